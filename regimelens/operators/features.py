@@ -137,3 +137,9 @@ def features_incremental(quotes: DataFrame, features: DataFrame, params: ScorePa
 def latest_feature_snapshot(features: DataFrame) -> DataFrame:
     """Every feature row at the table's newest minute."""
     return at_minute(features, newest_minute_micros(features))
+
+
+def minute_bounds_micros(df: DataFrame, col: str = "minute_ts") -> tuple[int | None, int | None]:
+    """Least and greatest value of a timestamp column as epoch microseconds."""
+    row = df.agg(F.min(F.unix_micros(F.col(col))), F.max(F.unix_micros(F.col(col)))).first()
+    return row[0], row[1]

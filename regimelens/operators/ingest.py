@@ -30,39 +30,46 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 
 def decode_records(records: DataFrame) -> DataFrame:
-    """Decode every record: the typed quote fields and a ``reason`` (NULL when accepted)."""
+    """Decode every record: the typed quote fields and a ``reason`` (NULL when accepted).
+
+    The value is parsed once; each field is extracted once and classified
+    once, in separate projections, so that the generated code stays small.
+    """
     text = F.col("value").cast("string")
-    doc = J.parse(F.when(F.is_valid_utf8(text), text))
-    f = {k: J.field(F.col("_doc"), k) for k in REQUIRED_KEYS}
-    kinds = {k: J.kind(c) for k, c in f.items()}
-    price = J.number(f["price"])
-    ts = parse_instant(J.as_text(f["ts"]))
-    minute_ts = parse_instant(J.as_text(f["minute_ts"]))
+    parsed = records.withColumn("_doc", J.parse(F.when(F.is_valid_utf8(text), text)))
+    fields = parsed.select(
+        "*",
+        J.is_object(F.col("_doc")).alias("_is_obj"),
+        *[J.field(F.col("_doc"), k).alias(f"_v_{k}") for k in REQUIRED_KEYS],
+    ).drop("_doc")
+    kinds = fields.select("*", *[J.kind(F.col(f"_v_{k}")).alias(f"_k_{k}") for k in REQUIRED_KEYS])
+    typed = kinds.select(
+        "*",
+        J.as_text(F.col("_v_symbol")).alias("symbol"),
+        J.number(F.col("_v_price")).alias("price"),
+        parse_instant(J.as_text(F.col("_v_ts"))).alias("ts"),
+        parse_instant(J.as_text(F.col("_v_minute_ts"))).alias("minute_ts"),
+    )
     missing = F.lit(False)
     null_field = F.lit(False)
     for k in REQUIRED_KEYS:
-        missing = missing | kinds[k].isNull()
-        null_field = null_field | (kinds[k] == "null")
-    bad_time = (kinds["ts"] != "string") | (kinds["minute_ts"] != "string") | F.col("ts").isNull() \
-        | F.col("minute_ts").isNull()
+        missing = missing | F.col(f"_k_{k}").isNull()
+        null_field = null_field | (F.col(f"_k_{k}") == "null")
+    bad_time = (
+        (F.col("_k_ts") != "string") | (F.col("_k_minute_ts") != "string")
+        | F.col("ts").isNull() | F.col("minute_ts").isNull()
+    )
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(~J.is_object(F.col("_doc")), F.lit("bad_json"))
+        .when(~F.col("_is_obj"), F.lit("bad_json"))
         .when(missing, F.lit("missing_key"))
         .when(null_field, F.lit("null_field"))
-        .when(kinds["symbol"] != "string", F.lit("bad_symbol"))
+        .when(F.col("_k_symbol") != "string", F.lit("bad_symbol"))
         .when(F.col("price").isNull(), F.lit("bad_price"))
         .when(bad_time, F.lit("bad_time"))
     )
-    return (
-        records.withColumn("_doc", doc)
-        .withColumn("symbol", J.as_text(f["symbol"]))
-        .withColumn("price", price)
-        .withColumn("ts", ts)
-        .withColumn("minute_ts", minute_ts)
-        .withColumn("reason", reason)
-        .drop("_doc")
-    )
+    helpers = ["_is_obj"] + [f"_v_{k}" for k in REQUIRED_KEYS] + [f"_k_{k}" for k in REQUIRED_KEYS]
+    return typed.withColumn("reason", reason).drop(*helpers)
 
 
 def accepted_quotes(decoded: DataFrame) -> DataFrame:

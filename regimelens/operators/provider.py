@@ -93,10 +93,9 @@ def classify_responses(responses: DataFrame, universe: DataFrame) -> DataFrame:
     return x.withColumn("price", price).withColumn("reason", reason)
 
 
-def provider_to_quotes(responses: DataFrame, universe: DataFrame,
-                       provider: str = config.DEFAULT_PROVIDER) -> DataFrame:
-    """Keyed quote messages for the accepted responses."""
-    x = classify_responses(responses, universe).filter(F.col("reason").isNull())
+def accepted_messages(classified: DataFrame, provider: str = config.DEFAULT_PROVIDER) -> DataFrame:
+    """Keyed quote messages from classified responses that were accepted."""
+    x = classified.filter(F.col("reason").isNull())
     minute = minute_floor(F.col("fetched_at"))
     return x.select(
         "fetched_at",
@@ -109,8 +108,19 @@ def provider_to_quotes(responses: DataFrame, universe: DataFrame,
     )
 
 
-def provider_rejects(responses: DataFrame, universe: DataFrame) -> DataFrame:
-    """Every distinct response that yields no quote, with the first reason that applies."""
-    return classify_responses(responses, universe).filter(F.col("reason").isNotNull()).select(
+def rejected_responses(classified: DataFrame) -> DataFrame:
+    """Classified responses that yield no quote, with their reason."""
+    return classified.filter(F.col("reason").isNotNull()).select(
         "fetched_at", "provider_symbol", "http_status", "reason"
     )
+
+
+def provider_to_quotes(responses: DataFrame, universe: DataFrame,
+                       provider: str = config.DEFAULT_PROVIDER) -> DataFrame:
+    """Keyed quote messages for the accepted responses."""
+    return accepted_messages(classify_responses(responses, universe), provider)
+
+
+def provider_rejects(responses: DataFrame, universe: DataFrame) -> DataFrame:
+    """Every distinct response that yields no quote, with the first reason that applies."""
+    return rejected_responses(classify_responses(responses, universe))
