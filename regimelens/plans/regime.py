@@ -12,7 +12,7 @@ from regimelens.config import ScoreParams
 from regimelens.operators import features as feat
 from regimelens.operators import regime as reg
 from regimelens.plans.common import output_folder, prepare, universe
-from regimelens.plans.features import FEATURES_FULL_SQL, append_batch, feature_table
+from regimelens.plans.features import FEATURES_FULL_SQL, FEATURES_INCREMENTAL_SQL, append_batch, feature_table
 from regimelens.plans.universe import UNIVERSE_DIM_SQL
 from regimelens.sources import tables
 from regimelens.sources.sinks import write_and_reload, write_table
@@ -64,6 +64,18 @@ FROM f LEFT JOIN u ON f.symbol = u.name
 """)
 
 
+REGIME_INCREMENTAL_SQL = _score_sql(f"""
+WITH u AS ({UNIVERSE_DIM_SQL}),
+n AS ({FEATURES_INCREMENTAL_SQL}),
+f AS (SELECT * FROM stored_features WHERE minute_ts IN (SELECT minute_ts FROM n)
+      UNION ALL SELECT * FROM n)
+SELECT f.minute_ts, f.symbol,
+       CASE WHEN f.zret_60m IS NULL OR isnan(f.zret_60m) THEN NULL
+            ELSE f.zret_60m * coalesce(u.orientation, 0) * coalesce(u.weight, 0) + 0.0 END AS contrib
+FROM f LEFT JOIN u ON f.symbol = u.name
+""")
+
+
 def write_scores(spark: SparkSession, features: DataFrame, uni: DataFrame, out: str,
                  params: ScoreParams) -> DataFrame:
     """Score ``features``, write the contribution rows then the score rows; return the scores written."""

@@ -10,6 +10,7 @@ from regimelens.operators import features as feat
 from regimelens.operators import regime as reg
 from regimelens.operators import reports as rep
 from regimelens.plans.common import output_folder, prepare, universe
+from regimelens.plans.regime import REGIME_FROM_QUOTES_SQL
 from regimelens.plans.universe import UNIVERSE_DIM_SQL
 from regimelens.sources import tables
 from regimelens.sources.sinks import write_lines
@@ -99,6 +100,40 @@ SELECT (SELECT max(minute_ts) FROM stored_quotes) AS last_quote_minute,
 """
 
 
+
+def _dashboard_sql(regime_sql: str) -> str:
+    """The dashboard query over scores given by ``regime_sql`` instead of the stored regime."""
+    return f"""
+WITH reg AS ({regime_sql}),
+q AS (SELECT * FROM stored_quotes WHERE minute_ts >= (SELECT min(minute_ts) FROM reg)
+      AND (NOT isnan(price) OR price IS NULL)),
+r AS (SELECT minute_ts, symbol,
+             price / nullif(lag(price) OVER (PARTITION BY symbol ORDER BY minute_ts, ts NULLS FIRST, price), 0) - 1
+             AS ret FROM q),
+u AS ({UNIVERSE_DIM_SQL}),
+j AS (SELECT r.minute_ts, r.ret, coalesce(u.bucket, 'fx') AS bucket
+      FROM r LEFT JOIN u ON r.symbol = u.name WHERE r.symbol IS NOT NULL),
+b AS (SELECT minute_ts,
+             avg(CASE WHEN bucket = 'risk_on' THEN ret END) AS ret_risk_on,
+             avg(CASE WHEN bucket = 'risk_off' THEN ret END) AS ret_risk_off,
+             avg(CASE WHEN bucket = 'fx' THEN ret END) AS ret_fx
+      FROM j GROUP BY minute_ts),
+c AS (SELECT minute_ts,
+             product(1 + coalesce(ret_risk_on, 0)) OVER w - 1 AS cum_risk_on,
+             product(1 + coalesce(ret_risk_off, 0)) OVER w - 1 AS cum_risk_off,
+             product(1 + coalesce(ret_fx, 0)) OVER w - 1 AS cum_fx
+      FROM b WINDOW w AS (ORDER BY minute_ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+t AS (SELECT * FROM reg WHERE minute_ts >= (SELECT max(minute_ts) FROM reg) - INTERVAL 6 HOUR)
+SELECT t.minute_ts, t.score, t.label, c.cum_risk_on AS ret_risk_on, c.cum_risk_off AS ret_risk_off,
+       c.cum_fx AS ret_fx
+FROM t LEFT JOIN c USING (minute_ts)
+ORDER BY t.minute_ts
+"""
+
+
+REPORT_REFRESH_SQL = _dashboard_sql(REGIME_FROM_QUOTES_SQL)
+
+
 def trailing_regime(spark: SparkSession, data_dir: str, as_of_micros: int | None = None,
                     range_minutes: int = rep.DEFAULT_RANGE_MINUTES) -> DataFrame:
     """Stored scores from ``as_of - range`` onward, in minute order."""
