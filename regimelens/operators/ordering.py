@@ -63,3 +63,18 @@ def ordered_positions(df: DataFrame, order: list[Column], position_col: str = "p
     return numbered.join(F.broadcast(offsets), "_range", "inner").select(
         *df.columns, (F.col("_offset") + F.col("_in_range")).cast("int").alias(position_col)
     )
+
+
+def latest_before(df: DataFrame, time_col: str, flag: Column, out_col: str) -> DataFrame:
+    """For each row (one per ``time_col`` value), the greatest earlier ``time_col`` whose row has ``flag``."""
+    x = df.select(time_col, F.when(flag, F.col(time_col)).alias("_hit")).withColumn(
+        "_blk", F.date_trunc(BLOCK_UNIT, F.col(time_col))
+    )
+    before = Window.partitionBy("_blk").orderBy(time_col).rowsBetween(Window.unboundedPreceding, -1)
+    within = x.withColumn("_in", F.max("_hit").over(before))
+    per_block = x.groupBy("_blk").agg(F.max("_hit").alias("_b"))
+    earlier = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_block.select("_blk", F.max("_b").over(earlier).alias("_c"))
+    return within.join(F.broadcast(carried), "_blk", "inner").select(
+        time_col, F.greatest(F.col("_in"), F.col("_c")).alias(out_col)
+    )

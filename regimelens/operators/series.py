@@ -94,6 +94,8 @@ def rolling_returns(
     block_rows: int = config.DEFAULT_BLOCK_ROWS,
     order: list[Column] | None = None,
     symbol_col: str = "symbol",
+    minute_lags: tuple[int, ...] = (),
+    keep_positions: bool = False,
 ) -> DataFrame:
     """Add ``ret_1m`` and, when their windows are given, ``vol`` and ``z``.
 
@@ -103,10 +105,14 @@ def rolling_returns(
     ``vol_window`` preceding quotes; ``z`` is the return minus the mean over
     the sample deviation, on the current and ``z_window`` preceding quotes,
     NULL when that deviation is 0 or NULL. Every input row is returned.
+
+    ``minute_lags`` adds ``minute_lag_k``, the minute of the quote ``k``
+    places earlier in the series; ``keep_positions`` keeps the series key and
+    position columns.
     """
     order = order or quote_order()
     windows = [w for w in (vol_window, z_window) if w is not None]
-    reach = (max(windows) + 1) if windows else 1
+    reach = max([(max(windows) + 1) if windows else 1, *minute_lags])
     slice_col = F.date_trunc(SLICE_UNIT, F.col("minute_ts"))
     x = with_positions(quotes, order, series_key(F.col(symbol_col)), slice_col)
     x, _ = blocked(x, reach, block_rows)
@@ -120,4 +126,7 @@ def rolling_returns(
             "z",
             F.try_divide(F.col("ret_1m") - F.avg("ret_1m").over(zf), F.stddev_samp("ret_1m").over(zf)),
         )
-    return x.filter(~F.col(_CONTEXT)).drop(_KEY, _POS, _BLOCK, _CONTEXT)
+    for k in minute_lags:
+        x = x.withColumn(f"minute_lag_{k}", F.lag("minute_ts", k).over(series_window()))
+    x = x.filter(~F.col(_CONTEXT)).drop(_BLOCK, _CONTEXT)
+    return x if keep_positions else x.drop(_KEY, _POS)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from regimelens import config, schemas
 from regimelens.config import ScoreParams
 from regimelens.operators import features as feat
+from regimelens.operators.replay import features_replay
 from regimelens.plans.common import output_folder, prepare
 from regimelens.sources import tables
 from regimelens.sources.sinks import write_and_reload
@@ -17,50 +18,46 @@ from regimelens.sources.sinks import write_and_reload
 # (missing first), price.
 _ORDER = "minute_ts, ts NULLS FIRST, price"
 
-TICK_RETURNS_SQL = f"""
-SELECT ts, minute_ts, symbol, price,
-       price / nullif(lag(price) OVER (PARTITION BY symbol ORDER BY {_ORDER}), 0) - 1 AS ret_1m
-FROM stored_quotes
-WHERE NOT isnan(price) OR price IS NULL
+# Each symbol's quotes numbered once in series order, so that every window
+# below sees identical quotes in the same order.
+_NUMBERED_SQL = f"""
+SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY {_ORDER}) AS rn
+FROM stored_quotes WHERE NOT isnan(price) OR price IS NULL
 """
 
-FEATURES_FULL_SQL = f"""
-WITH r AS ({TICK_RETURNS_SQL}),
-f AS (
-  SELECT ts, minute_ts, symbol, ret_1m,
-         stddev_samp(ret_1m) OVER (PARTITION BY symbol ORDER BY {_ORDER}
-                                   ROWS BETWEEN 15 PRECEDING AND CURRENT ROW) AS vol_15m,
-         (ret_1m - avg(ret_1m) OVER (PARTITION BY symbol ORDER BY {_ORDER}
-                                     ROWS BETWEEN 60 PRECEDING AND CURRENT ROW))
-         / nullif(stddev_samp(ret_1m) OVER (PARTITION BY symbol ORDER BY {_ORDER}
-                                            ROWS BETWEEN 60 PRECEDING AND CURRENT ROW), 0) AS zret_60m
-  FROM r
-)
-SELECT ts, minute_ts, symbol, ret_1m, vol_15m, zret_60m FROM f WHERE ret_1m IS NOT NULL
+
+def _returns_sql(numbered: str) -> str:
+    return f"""
+SELECT ts, minute_ts, symbol, price, rn,
+       price / nullif(lag(price) OVER (PARTITION BY symbol ORDER BY rn), 0) - 1 AS ret_1m
+FROM ({numbered}) n
 """
 
+
+def _windows_sql(returns: str) -> str:
+    return f"""
+SELECT ts, minute_ts, symbol, ret_1m,
+       stddev_samp(ret_1m) OVER (PARTITION BY symbol ORDER BY rn ROWS BETWEEN 15 PRECEDING AND CURRENT ROW)
+         AS vol_15m,
+       (ret_1m - avg(ret_1m) OVER (PARTITION BY symbol ORDER BY rn ROWS BETWEEN 60 PRECEDING AND CURRENT ROW))
+       / nullif(stddev_samp(ret_1m) OVER (PARTITION BY symbol ORDER BY rn
+                                          ROWS BETWEEN 60 PRECEDING AND CURRENT ROW), 0) AS zret_60m
+FROM ({returns}) r
+"""
+
+
+TICK_RETURNS_SQL = f"SELECT ts, minute_ts, symbol, price, ret_1m FROM ({_returns_sql(_NUMBERED_SQL)}) t"
+
+FEATURES_FULL_SQL = f"SELECT * FROM ({_windows_sql(_returns_sql(_NUMBERED_SQL))}) f WHERE ret_1m IS NOT NULL"
+
 ROLLING_VOLATILITY_SQL = f"""
-WITH r AS ({TICK_RETURNS_SQL}),
-f AS (
-  SELECT ts, minute_ts, symbol, ret_1m,
-         stddev_samp(ret_1m) OVER (PARTITION BY symbol ORDER BY {_ORDER}
-                                   ROWS BETWEEN 15 PRECEDING AND CURRENT ROW) AS vol
-  FROM r
-)
-SELECT * FROM f WHERE ret_1m IS NOT NULL
+SELECT ts, minute_ts, symbol, ret_1m, vol_15m AS vol
+FROM ({_windows_sql(_returns_sql(_NUMBERED_SQL))}) f WHERE ret_1m IS NOT NULL
 """
 
 ROLLING_ZSCORES_SQL = f"""
-WITH r AS ({TICK_RETURNS_SQL}),
-f AS (
-  SELECT ts, minute_ts, symbol, ret_1m,
-         (ret_1m - avg(ret_1m) OVER (PARTITION BY symbol ORDER BY {_ORDER}
-                                     ROWS BETWEEN 60 PRECEDING AND CURRENT ROW))
-         / nullif(stddev_samp(ret_1m) OVER (PARTITION BY symbol ORDER BY {_ORDER}
-                                            ROWS BETWEEN 60 PRECEDING AND CURRENT ROW), 0) AS z
-  FROM r
-)
-SELECT * FROM f WHERE ret_1m IS NOT NULL
+SELECT ts, minute_ts, symbol, ret_1m, zret_60m AS z
+FROM ({_windows_sql(_returns_sql(_NUMBERED_SQL))}) f WHERE ret_1m IS NOT NULL
 """
 
 FEATURE_MARKS_SQL = """
@@ -85,29 +82,16 @@ LEFT JOIN (SELECT symbol, max(minute_ts) AS mark FROM stored_features
 WHERE m.mark IS NULL OR q.minute_ts > m.mark
 """
 
+_CANDIDATES_SQL = f"""
+SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY {_ORDER}) AS rn
+FROM stored_quotes
+WHERE (NOT isnan(price) OR price IS NULL)
+  AND ((SELECT max(minute_ts) FROM stored_features) IS NULL
+       OR minute_ts >= (SELECT max(minute_ts) FROM stored_features) - INTERVAL 65 MINUTE)
+"""
+
 FEATURES_INCREMENTAL_SQL = f"""
-WITH mark AS (SELECT max(minute_ts) AS m FROM stored_features),
-q AS (
-  SELECT * FROM stored_quotes
-  WHERE (NOT isnan(price) OR price IS NULL)
-    AND ((SELECT m FROM mark) IS NULL OR minute_ts >= (SELECT m FROM mark) - INTERVAL 65 MINUTE)
-),
-r AS (
-  SELECT ts, minute_ts, symbol,
-         price / nullif(lag(price) OVER (PARTITION BY symbol ORDER BY {_ORDER}), 0) - 1 AS ret_1m,
-         price
-  FROM q
-),
-f AS (
-  SELECT ts, minute_ts, symbol, ret_1m,
-         stddev_samp(ret_1m) OVER (PARTITION BY symbol ORDER BY {_ORDER}
-                                   ROWS BETWEEN 15 PRECEDING AND CURRENT ROW) AS vol_15m,
-         (ret_1m - avg(ret_1m) OVER (PARTITION BY symbol ORDER BY {_ORDER}
-                                     ROWS BETWEEN 60 PRECEDING AND CURRENT ROW))
-         / nullif(stddev_samp(ret_1m) OVER (PARTITION BY symbol ORDER BY {_ORDER}
-                                            ROWS BETWEEN 60 PRECEDING AND CURRENT ROW), 0) AS zret_60m
-  FROM r
-)
+WITH f AS ({_windows_sql(_returns_sql(_CANDIDATES_SQL))})
 SELECT f.ts, f.minute_ts, f.symbol, f.ret_1m, f.vol_15m, f.zret_60m
 FROM f LEFT JOIN (SELECT symbol, max(minute_ts) AS mark FROM stored_features
                   WHERE symbol IS NOT NULL GROUP BY symbol) m ON f.symbol = m.symbol
@@ -196,3 +180,14 @@ def feature_table(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     """The features table: stored features plus every batch appended under ``out``."""
     appended = tables.read_parquet(spark, f"{out}/feature_batches/*", schemas.FEATURES)
     return tables.stored_features(spark, data_dir).unionByName(appended)
+
+
+def features_incremental_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                params: ScoreParams = config.DEFAULT_PARAMS, lookback_minutes: int | None = None,
+                                block_rows: int = config.DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """The features table a minute-by-minute replay of incremental runs grows from empty, written."""
+    prepare(spark)
+    out = output_folder(spark, "features_incremental_replay", out_dir)
+    rows = features_replay(spark, tables.stored_quotes(spark, data_dir), f"{out}/_work", params,
+                           lookback_minutes, block_rows)
+    return write_and_reload(spark, rows, f"{out}/features", schemas.FEATURES, mode="overwrite")

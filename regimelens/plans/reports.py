@@ -55,6 +55,7 @@ FROM ({QUOTES_SINCE_FIRST_REGIME_SQL}) q
 WHERE NOT isnan(price) OR price IS NULL
 """
 
+
 BUCKET_RETURNS_SQL = f"""
 WITH r AS ({REPORT_RETURNS_SQL}), u AS ({UNIVERSE_DIM_SQL}),
 j AS (SELECT r.minute_ts, r.ret, coalesce(u.bucket, 'fx') AS bucket
