@@ -19,8 +19,9 @@ def next_distinct(times: DataFrame, col: str, next_col: str) -> DataFrame:
         "_blk", F.date_trunc(BLOCK_UNIT, F.col(col))
     )
     within = d.withColumn("_next_in", F.lead(col).over(Window.partitionBy("_blk").orderBy(col)))
-    # One row per non-empty block: its first value, and the first value of the next block.
-    firsts = d.groupBy("_blk").agg(F.min(col).alias("_first"))
+    # One row per non-empty block: its first value, and the first value of the next block. The
+    # summary is taken from the windowed rows so that the input is computed once.
+    firsts = within.groupBy("_blk").agg(F.min(col).alias("_first"))
     links = firsts.select("_blk", F.lead("_first").over(Window.orderBy("_blk")).alias("_next_blk"))
     return within.join(F.broadcast(links), "_blk", "left").select(
         col, F.coalesce(F.col("_next_in"), F.col("_next_blk")).alias(next_col)
@@ -37,7 +38,10 @@ def running_product(df: DataFrame, time_col: str, factors: dict[str, Column]) ->
     x = df.select(time_col, *[f.alias(f"_f_{name}") for name, f in factors.items()]).withColumn("_blk", blk)
     upto = Window.partitionBy("_blk").orderBy(time_col).rowsBetween(Window.unboundedPreceding, 0)
     within = x.select(time_col, "_blk", *[F.product(f"_f_{n}").over(upto).alias(f"_in_{n}") for n in factors])
-    per_block = x.groupBy("_blk").agg(*[F.product(f"_f_{n}").alias(f"_b_{n}") for n in factors])
+    # A block's product is its last running value; taking it from the windowed rows computes the input once.
+    per_block = within.groupBy("_blk").agg(
+        *[F.max_by(F.col(f"_in_{n}"), F.col(time_col)).alias(f"_b_{n}") for n in factors]
+    )
     before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_block.select(
         "_blk", *[F.coalesce(F.product(f"_b_{n}").over(before), F.lit(1.0)).alias(f"_c_{n}") for n in factors]
@@ -72,7 +76,7 @@ def latest_before(df: DataFrame, time_col: str, flag: Column, out_col: str) -> D
     )
     before = Window.partitionBy("_blk").orderBy(time_col).rowsBetween(Window.unboundedPreceding, -1)
     within = x.withColumn("_in", F.max("_hit").over(before))
-    per_block = x.groupBy("_blk").agg(F.max("_hit").alias("_b"))
+    per_block = within.groupBy("_blk").agg(F.max("_hit").alias("_b"))
     earlier = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_block.select("_blk", F.max("_b").over(earlier).alias("_c"))
     return within.join(F.broadcast(carried), "_blk", "inner").select(

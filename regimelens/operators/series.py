@@ -49,9 +49,10 @@ def series_key(symbol: Column) -> Column:
 
 def with_positions(df: DataFrame, order: list[Column], key: Column, slice_col: Column) -> DataFrame:
     """Add ``_series_key`` and a 1-based ``_series_pos`` within each key's order."""
-    x = df.withColumn(_KEY, key).withColumn("_slice", slice_col)
-    x = x.withColumn("_in_slice", F.row_number().over(Window.partitionBy(_KEY, "_slice").orderBy(*order)))
-    sizes = x.groupBy(_KEY, "_slice").agg(F.max("_in_slice").alias("_slice_rows"))
+    keyed = df.withColumn(_KEY, key).withColumn("_slice", slice_col)
+    x = keyed.withColumn("_in_slice", F.row_number().over(Window.partitionBy(_KEY, "_slice").orderBy(*order)))
+    # Slice sizes are counted with a map-side partial aggregate: one small row per slice crosses the network.
+    sizes = keyed.groupBy(_KEY, "_slice").agg(F.count(F.lit(1)).alias("_slice_rows"))
     before = Window.partitionBy(_KEY).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         _KEY, "_slice", F.coalesce(F.sum("_slice_rows").over(before), F.lit(0)).alias("_offset")
