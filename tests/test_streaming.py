@@ -20,6 +20,7 @@ from regimelens.streaming.batches import latest_per_minute, read_batches, rows_o
 from regimelens.streaming.consumer import STORED_QUOTES, start_consumer
 from regimelens.streaming.quotes import run_to_end, start_provider_stream, start_quote_store
 from regimelens.streaming.scores import start_feed, start_regime_scores
+from tests import reference_decoders as R
 from tests.helpers import assert_same_rows
 
 DRAIN = {"availableNow": True}
@@ -121,3 +122,32 @@ def test_landed_path_reads_a_single_file(spark, odd, name):
 
     stream = read_landed(spark, landed_files(odd, name), schemas.TABLES[name])
     assert stream.isStreaming
+
+
+def test_stateful_features_equal_batch_features_on_ordered_input(spark, odd):
+    from regimelens.operators.features import compute_features
+    from regimelens.streaming.state import start_rolling_features
+
+    # Land the records in minute order, cut at minute boundaries, so no quote arrives after a later one.
+    table = pq.read_table(tables.table_path(odd, "quote_messages"))
+    keyed = []
+    for i, v in enumerate(table.column("value").to_pylist()):
+        reason, fields = R.decode_quote(v)
+        keyed.append((fields[1] if fields else None, i))
+    order = [i for _, i in sorted(keyed, key=lambda t: (t[0] is not None, t[0] or 0, t[1]))]
+    ordered = table.take(order).append_column("m", pa.array([keyed[i][0] for i in order], pa.timestamp("us")))
+    minutes = sorted({v for v in ordered.column("m").to_pylist() if v is not None})
+    cuts = [minutes[len(minutes) // 3], minutes[2 * len(minutes) // 3]]
+    m = ordered.column("m").to_pylist()
+    idx = [0] + [next(i for i, v in enumerate(m) if v is not None and v >= c) for c in cuts] + [len(m)]
+    pieces = [ordered.slice(idx[i], idx[i + 1] - idx[i]).drop(["m"]) for i in range(3)]
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _land(landing, pieces[:2])
+    stream = lambda: read_landed(spark, landing, schemas.QUOTE_MESSAGES, max_files_per_trigger=1)
+    run_to_end(start_rolling_features(stream(), out, f"{out}/_checkpoint", trigger=DRAIN))
+    _land(landing, pieces[2:], start=2)
+    run_to_end(start_rolling_features(stream(), out, f"{out}/_checkpoint", trigger=DRAIN))
+    got = rows_of(read_batches(spark, f"{out}/features", schemas.FEATURES), schemas.FEATURES).toPandas()
+    quotes = ing.quote_ingest(tables.quote_messages(spark, odd)).select("ts", "minute_ts", "symbol", "price")
+    assert_same_rows(got, compute_features(quotes).toPandas())
