@@ -82,3 +82,32 @@ def latest_before(df: DataFrame, time_col: str, flag: Column, out_col: str) -> D
     return within.join(F.broadcast(carried), "_blk", "inner").select(
         time_col, F.greatest(F.col("_in"), F.col("_c")).alias(out_col)
     )
+
+
+def running_count(df: DataFrame, time_col: str, flag: Column, out_col: str) -> DataFrame:
+    """For each row (one per ``time_col`` value), how many rows up to and including it have ``flag``."""
+    x = df.withColumn("_hit", F.when(flag, F.lit(1)).otherwise(F.lit(0))).withColumn(
+        "_blk", F.date_trunc(BLOCK_UNIT, F.col(time_col))
+    )
+    upto = Window.partitionBy("_blk").orderBy(time_col).rowsBetween(Window.unboundedPreceding, 0)
+    within = x.withColumn("_in", F.sum("_hit").over(upto))
+    per_block = within.groupBy("_blk").agg(F.sum("_hit").alias("_b"))
+    earlier = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_block.select("_blk", F.coalesce(F.sum("_b").over(earlier), F.lit(0)).alias("_c"))
+    return within.join(F.broadcast(carried), "_blk", "inner").withColumn(
+        out_col, F.col("_c") + F.col("_in")
+    ).drop("_hit", "_in", "_c", "_blk")
+
+
+def previous_value(df: DataFrame, time_col: str, value_col: str, out_col: str) -> DataFrame:
+    """For each row (one per ``time_col`` value), ``value_col`` of the row just before it in time order."""
+    x = df.withColumn("_blk", F.date_trunc(BLOCK_UNIT, F.col(time_col)))
+    within = x.withColumn("_prev_in", F.lag(value_col).over(Window.partitionBy("_blk").orderBy(time_col)))
+    lasts = within.groupBy("_blk").agg(F.max_by(F.col(value_col), F.col(time_col)).alias("_last"))
+    links = lasts.select("_blk", F.lag("_last").over(Window.orderBy("_blk")).alias("_prev_blk"))
+    first_in_block = F.row_number().over(Window.partitionBy("_blk").orderBy(time_col)) == 1
+    return (
+        within.join(F.broadcast(links), "_blk", "inner")
+        .withColumn(out_col, F.when(first_in_block, F.col("_prev_blk")).otherwise(F.col("_prev_in")))
+        .drop("_blk", "_prev_in", "_prev_blk")
+    )

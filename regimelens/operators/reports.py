@@ -15,7 +15,7 @@ from regimelens.operators.features import (
     oldest_minute_micros,
     usable_quotes,
 )
-from regimelens.operators.ordering import next_distinct, running_product
+from regimelens.operators.ordering import next_distinct, previous_value, running_count, running_product
 from regimelens.operators.regime import rank_contributions
 from regimelens.operators.series import rolling_returns
 
@@ -139,3 +139,40 @@ def time_marks(quotes: DataFrame, features: DataFrame, contribs: DataFrame, regi
         pick("r", F.min).alias("first_regime_minute"),
         pick("r", F.max).alias("last_regime_minute"),
     )
+
+
+def regime_episodes(scores: DataFrame) -> DataFrame:
+    """Maximal runs of consecutive scored minutes with the same label.
+
+    ``scores`` holds one row per minute. Each episode gives its label, first
+    and last minute, number of scored minutes, mean score and the score of
+    largest magnitude (the earlier minute on a tie). Runs are found without a
+    single-task window: label changes are counted per day block and carried
+    across blocks through a small per-day table.
+    """
+    prev = previous_value(scores.select("minute_ts", "score", "label"), "minute_ts", "label", "_prev_label")
+    changed = F.col("_prev_label").isNull() | (F.col("_prev_label") != F.col("label"))
+    numbered = running_count(prev, "minute_ts", changed, "_episode")
+    return numbered.groupBy("_episode").agg(
+        F.first("label").alias("label"),
+        F.min("minute_ts").alias("start_ts"),
+        F.max("minute_ts").alias("end_ts"),
+        F.count(F.lit(1)).alias("minutes"),
+        F.avg("score").alias("mean_score"),
+        F.max_by(F.col("score"), F.struct(F.abs("score"), -F.unix_micros("minute_ts"))).alias("peak_score"),
+    ).select("label", "start_ts", "end_ts", "minutes", "mean_score", "peak_score")
+
+
+def quote_gaps(quotes: DataFrame, min_gap_minutes: int = 60, block_rows: int = config.DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Feed outages: per non-null symbol, each pause between consecutive quotes longer than ``min_gap_minutes``.
+
+    Quotes with a NaN price count as quotes for this report; the pause runs
+    from the earlier quote's minute to the later one's.
+    """
+    q = quotes.filter(F.col("symbol").isNotNull()).select("ts", "minute_ts", "symbol", "price")
+    s = rolling_returns(q, block_rows=block_rows, minute_lags=(1,))
+    gap = (F.unix_micros("minute_ts") - F.unix_micros("minute_lag_1")) / 60_000_000
+    return s.filter(gap > min_gap_minutes).select(
+        "symbol", F.col("minute_lag_1").alias("gap_start"), F.col("minute_ts").alias("gap_end"),
+        gap.cast("long").alias("gap_minutes"),
+    )

@@ -10,7 +10,7 @@ from regimelens.operators import features as feat
 from regimelens.operators import regime as reg
 from regimelens.operators import reports as rep
 from regimelens.plans.common import output_folder, prepare, universe
-from regimelens.plans.regime import REGIME_FROM_QUOTES_SQL
+from regimelens.plans.regime import REGIME_FROM_QUOTES_SQL, REGIME_HISTORY_SQL
 from regimelens.plans.universe import UNIVERSE_DIM_SQL
 from regimelens.sources import tables
 from regimelens.sources.sinks import write_lines
@@ -135,6 +135,41 @@ ORDER BY t.minute_ts
 REPORT_REFRESH_SQL = _dashboard_sql(REGIME_FROM_QUOTES_SQL)
 
 
+REGIME_EPISODES_SQL = f"""
+WITH s AS ({REGIME_HISTORY_SQL}),
+c AS (SELECT *, CASE WHEN lag(label) OVER (ORDER BY minute_ts) IS DISTINCT FROM label THEN 1 ELSE 0 END AS chg
+      FROM s),
+e AS (SELECT *, sum(chg) OVER (ORDER BY minute_ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ep FROM c)
+SELECT first(label) AS label, min(minute_ts) AS start_ts, max(minute_ts) AS end_ts, count(*) AS minutes,
+       avg(score) AS mean_score,
+       arg_max(score, [abs(score), -CAST(epoch_us(minute_ts) AS DOUBLE)]) AS peak_score
+FROM e GROUP BY ep
+"""
+
+QUOTE_GAPS_SQL = """
+WITH n AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY minute_ts, ts NULLS FIRST, price) AS rn
+           FROM stored_quotes WHERE symbol IS NOT NULL),
+l AS (SELECT symbol, minute_ts, lag(minute_ts) OVER (PARTITION BY symbol ORDER BY rn) AS prev FROM n)
+SELECT symbol, prev AS gap_start, minute_ts AS gap_end,
+       CAST((epoch_us(minute_ts) - epoch_us(prev)) // 60000000 AS BIGINT) AS gap_minutes
+FROM l WHERE (epoch_us(minute_ts) - epoch_us(prev)) / 60000000 > 60
+"""
+
+
+def regime_episodes(spark: SparkSession, data_dir: str, params: ScoreParams = config.DEFAULT_PARAMS) -> DataFrame:
+    """Runs of consecutive scored minutes with one label, scored from the stored features."""
+    prepare(spark)
+    scores = reg.regime_history(tables.stored_features(spark, data_dir), universe(spark, data_dir), params)
+    return rep.regime_episodes(scores)
+
+
+def quote_gaps(spark: SparkSession, data_dir: str, min_gap_minutes: int = 60,
+               block_rows: int = config.DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Feed outages per symbol: pauses between consecutive stored quotes longer than ``min_gap_minutes``."""
+    prepare(spark)
+    return rep.quote_gaps(tables.stored_quotes(spark, data_dir), min_gap_minutes, block_rows)
+
+
 def trailing_regime(spark: SparkSession, data_dir: str, as_of_micros: int | None = None,
                     range_minutes: int = rep.DEFAULT_RANGE_MINUTES) -> DataFrame:
     """Stored scores from ``as_of - range`` onward, in minute order."""

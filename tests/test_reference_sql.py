@@ -29,6 +29,8 @@ CASES = [
     (pr.regime_from_quotes, pr.REGIME_FROM_QUOTES_SQL),
     (pr.regime_incremental, pr.REGIME_INCREMENTAL_SQL),
     (pp.report_refresh, pp.REPORT_REFRESH_SQL),
+    (pp.regime_episodes, pp.REGIME_EPISODES_SQL),
+    (pp.quote_gaps, pp.QUOTE_GAPS_SQL),
     (pp.time_marks, pp.TIME_MARKS_SQL),
     (pp.regime_feed, pp.REGIME_FEED_SQL),
     (pp.regime_spans, pp.REGIME_SPANS_SQL),
