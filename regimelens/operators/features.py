@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from regimelens import config
 from regimelens.config import ScoreParams
-from regimelens.operators.dimension import bounded_broadcast
-from regimelens.operators.series import rolling_returns
+from regimelens.operators.series import rolling_returns, tick_return, with_previous
 
 FEATURE_COLUMNS = ["ts", "minute_ts", "symbol", "ret_1m", "vol_15m", "zret_60m"]
 
@@ -24,10 +23,12 @@ def usable_quotes(quotes: DataFrame) -> DataFrame:
     return quotes.filter(F.col("price").isNull() | ~F.isnan("price"))
 
 
-def tick_returns(quotes: DataFrame, block_rows: int = config.DEFAULT_BLOCK_ROWS) -> DataFrame:
+def tick_returns(quotes: DataFrame) -> DataFrame:
     """Every usable quote with its return over the symbol's previous quote."""
     q = usable_quotes(quotes).select("ts", "minute_ts", "symbol", "price")
-    return rolling_returns(q, block_rows=block_rows).select("ts", "minute_ts", "symbol", "price", "ret_1m")
+    return with_previous(q, ["price"]).select(
+        "ts", "minute_ts", "symbol", "price", tick_return(F.col("price"), F.col("prev_price")).alias("ret_1m")
+    )
 
 
 def rolling_volatility(quotes: DataFrame, n: int = 15, block_rows: int = config.DEFAULT_BLOCK_ROWS) -> DataFrame:
@@ -113,10 +114,11 @@ def after_symbol_marks(rows: DataFrame, features: DataFrame) -> DataFrame:
 
     Symbols without stored features and null symbols keep all their rows.
     """
+    # One row per symbol, derived from a large table: adaptive execution sizes it at run time and
+    # broadcasts it when small, so no extra pass is spent counting it.
     marks = features.filter(F.col("symbol").isNotNull()).groupBy("symbol").agg(
         F.max("minute_ts").alias("_mark")
     )
-    marks = bounded_broadcast(marks)
     return (
         rows.join(marks, "symbol", "left")
         .filter(F.col("_mark").isNull() | (F.col("minute_ts") > F.col("_mark")))

@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 
 from regimelens import config
 from regimelens.config import ScoreParams
-from regimelens.operators.dimension import bounded_broadcast
 from regimelens.operators.features import usable_quotes
 from regimelens.operators.ordering import latest_before
 from regimelens.operators.series import rolling_returns
@@ -93,8 +92,8 @@ def features_replay(spark: SparkSession, quotes: DataFrame, scratch: str,
         with_ret.groupBy("minute_ts").agg(F.max("minute_lag_1").alias("a")), "minute_ts", "left")
     status = _minute_status(spark, minutes, lookback_us, scratch)
     marks = latest_before(status, "minute_ts", F.col("productive"), "_mark")
-    starts = bounded_broadcast(marks.select(
-        "minute_ts", F.timestamp_micros(F.unix_micros("_mark") - F.lit(lookback_us)).alias("_start")))
+    starts = marks.select(
+        "minute_ts", F.timestamp_micros(F.unix_micros("_mark") - F.lit(lookback_us)).alias("_start"))
 
     rows = with_ret.join(starts, "minute_ts", "left").filter(
         F.col("_start").isNull() | (F.col("minute_lag_1") >= F.col("_start")))

@@ -17,7 +17,7 @@ from regimelens.operators.features import (
 )
 from regimelens.operators.ordering import next_distinct, previous_value, running_count, running_product
 from regimelens.operators.regime import rank_contributions
-from regimelens.operators.series import rolling_returns
+from regimelens.operators.series import tick_return, with_previous
 
 DEFAULT_RANGE_MINUTES = 6 * 60
 
@@ -65,11 +65,11 @@ def quotes_since_first_regime(quotes: DataFrame, regime: DataFrame) -> DataFrame
     return quotes_since(quotes, oldest_minute_micros(regime))
 
 
-def report_returns_from(quotes: DataFrame, block_rows: int = config.DEFAULT_BLOCK_ROWS) -> DataFrame:
+def report_returns_from(quotes: DataFrame) -> DataFrame:
     """Per-symbol returns recomputed on ``quotes`` alone (NaN prices ignored)."""
     q = usable_quotes(quotes).select("ts", "minute_ts", "symbol", "price")
-    return rolling_returns(q, block_rows=block_rows).select(
-        "ts", "minute_ts", "symbol", "price", F.col("ret_1m").alias("ret")
+    return with_previous(q, ["price"]).select(
+        "ts", "minute_ts", "symbol", "price", tick_return(F.col("price"), F.col("prev_price")).alias("ret")
     )
 
 
@@ -91,11 +91,10 @@ def cumulative_returns(per_minute: DataFrame) -> DataFrame:
     return prod.select("minute_ts", *[(F.col(f"cum_{b}") - F.lit(1.0)).alias(f"cum_{b}") for b in config.BUCKETS])
 
 
-def cumulative_since(quotes: DataFrame, universe: DataFrame, first_micros: int | None,
-                     block_rows: int = config.DEFAULT_BLOCK_ROWS) -> DataFrame:
+def cumulative_since(quotes: DataFrame, universe: DataFrame, first_micros: int | None) -> DataFrame:
     """Cumulative bucket returns compounded from ``first_micros`` onward."""
     since = quotes_since(quotes, first_micros)
-    return cumulative_returns(bucket_returns(report_returns_from(since, block_rows), universe))
+    return cumulative_returns(bucket_returns(report_returns_from(since), universe))
 
 
 def dashboard(scores: DataFrame, cumulative: DataFrame, as_of_micros: int | None,
@@ -163,16 +162,16 @@ def regime_episodes(scores: DataFrame) -> DataFrame:
     ).select("label", "start_ts", "end_ts", "minutes", "mean_score", "peak_score")
 
 
-def quote_gaps(quotes: DataFrame, min_gap_minutes: int = 60, block_rows: int = config.DEFAULT_BLOCK_ROWS) -> DataFrame:
+def quote_gaps(quotes: DataFrame, min_gap_minutes: int = 60) -> DataFrame:
     """Feed outages: per non-null symbol, each pause between consecutive quotes longer than ``min_gap_minutes``.
 
     Quotes with a NaN price count as quotes for this report; the pause runs
     from the earlier quote's minute to the later one's.
     """
     q = quotes.filter(F.col("symbol").isNotNull()).select("ts", "minute_ts", "symbol", "price")
-    s = rolling_returns(q, block_rows=block_rows, minute_lags=(1,))
-    gap = (F.unix_micros("minute_ts") - F.unix_micros("minute_lag_1")) / 60_000_000
+    s = with_previous(q, ["minute_ts"])
+    gap = (F.unix_micros("minute_ts") - F.unix_micros("prev_minute_ts")) / 60_000_000
     return s.filter(gap > min_gap_minutes).select(
-        "symbol", F.col("minute_lag_1").alias("gap_start"), F.col("minute_ts").alias("gap_end"),
+        "symbol", F.col("prev_minute_ts").alias("gap_start"), F.col("minute_ts").alias("gap_end"),
         gap.cast("long").alias("gap_minutes"),
     )

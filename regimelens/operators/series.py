@@ -131,3 +131,42 @@ def rolling_returns(
         x = x.withColumn(f"minute_lag_{k}", F.lag("minute_ts", k).over(series_window()))
     x = x.filter(~F.col(_CONTEXT)).drop(_BLOCK, _CONTEXT)
     return x if keep_positions else x.drop(_KEY, _POS)
+
+
+def with_previous(
+    df: DataFrame,
+    cols: list[str],
+    order: list[Column] | None = None,
+    symbol_col: str = "symbol",
+) -> DataFrame:
+    """Add ``prev_<col>``: the value of ``col`` in the previous quote of the same symbol.
+
+    Needs a single shuffle: quotes are ordered within their (symbol, hour)
+    slice, and the first quote of a slice takes the last quote of the
+    symbol's previous non-empty slice from a table of one row per slice. A
+    hot symbol is spread over its slices like any other.
+    """
+    order = order or quote_order()
+    x = df.withColumn(_KEY, series_key(F.col(symbol_col))).withColumn(
+        "_slice", F.date_trunc(SLICE_UNIT, F.col("minute_ts"))
+    )
+    w = Window.partitionBy(_KEY, "_slice").orderBy(*order)
+    x = x.withColumn("_in_slice", F.row_number().over(w))
+    for c in cols:
+        x = x.withColumn(f"_lag_{c}", F.lag(c).over(w))
+    lasts = x.groupBy(_KEY, "_slice").agg(F.max_by(F.struct(*cols), F.col("_in_slice")).alias("_last"))
+    carry = lasts.select(
+        _KEY, "_slice", F.lag("_last").over(Window.partitionBy(_KEY).orderBy("_slice")).alias("_carry")
+    )
+    x = x.join(carry, [_KEY, "_slice"], "left")
+    for c in cols:
+        x = x.withColumn(
+            f"prev_{c}",
+            F.when(F.col("_in_slice") == 1, F.col(f"_carry.{c}")).otherwise(F.col(f"_lag_{c}")),
+        )
+    return x.drop(_KEY, "_slice", "_in_slice", "_carry", *[f"_lag_{c}" for c in cols])
+
+
+def tick_return(price: Column, prev_price: Column) -> Column:
+    """Price over the previous price minus 1; NULL without a previous price or after a price of 0."""
+    return F.try_divide(price, prev_price) - F.lit(1.0)

@@ -99,10 +99,10 @@ WHERE f.ret_1m IS NOT NULL AND (m.mark IS NULL OR f.minute_ts > m.mark)
 """
 
 
-def tick_returns(spark: SparkSession, data_dir: str, block_rows: int = config.DEFAULT_BLOCK_ROWS) -> DataFrame:
+def tick_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored quote with its return over the symbol's previous quote."""
     prepare(spark)
-    return feat.tick_returns(tables.stored_quotes(spark, data_dir), block_rows)
+    return feat.tick_returns(tables.stored_quotes(spark, data_dir))
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str, n: int = 15,

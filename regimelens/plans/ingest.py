@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from regimelens import config, schemas
@@ -30,10 +31,12 @@ def decoded_records(spark: SparkSession, records: DataFrame, out: str) -> DataFr
 
 def _ingest_to(spark: SparkSession, records: DataFrame, out: str) -> DataFrame:
     """Write rejects and accepted quotes of ``records``; return the quotes as written."""
-    decoded = decoded_records(spark, records, out)
+    decoded = ing.decode_records(ing.distinct_records(records)).drop("key", "value")
+    decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
     batch = uuid.uuid4().hex
     write_table(ing.rejected_records(decoded), f"{out}/quote_rejects/{batch}", mode="overwrite")
     ing.accepted_quotes(decoded).write.mode("overwrite").parquet(f"{out}/quotes/{batch}")
+    decoded.unpersist()
     return spark.read.parquet(f"{out}/quotes/{batch}")
 
 

@@ -163,11 +163,10 @@ def regime_episodes(spark: SparkSession, data_dir: str, params: ScoreParams = co
     return rep.regime_episodes(scores)
 
 
-def quote_gaps(spark: SparkSession, data_dir: str, min_gap_minutes: int = 60,
-               block_rows: int = config.DEFAULT_BLOCK_ROWS) -> DataFrame:
+def quote_gaps(spark: SparkSession, data_dir: str, min_gap_minutes: int = 60) -> DataFrame:
     """Feed outages per symbol: pauses between consecutive stored quotes longer than ``min_gap_minutes``."""
     prepare(spark)
-    return rep.quote_gaps(tables.stored_quotes(spark, data_dir), min_gap_minutes, block_rows)
+    return rep.quote_gaps(tables.stored_quotes(spark, data_dir), min_gap_minutes)
 
 
 def trailing_regime(spark: SparkSession, data_dir: str, as_of_micros: int | None = None,
@@ -203,42 +202,40 @@ def quotes_since_first_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.quotes_since_first_regime(tables.stored_quotes(spark, data_dir), tables.stored_regime(spark, data_dir))
 
 
-def report_returns(spark: SparkSession, data_dir: str, block_rows: int = config.DEFAULT_BLOCK_ROWS) -> DataFrame:
+def report_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-symbol returns recomputed on the quotes since the first scored minute."""
     prepare(spark)
     since = rep.quotes_since_first_regime(tables.stored_quotes(spark, data_dir), tables.stored_regime(spark, data_dir))
-    return rep.report_returns_from(since, block_rows)
+    return rep.report_returns_from(since)
 
 
-def bucket_returns(spark: SparkSession, data_dir: str, block_rows: int = config.DEFAULT_BLOCK_ROWS) -> DataFrame:
+def bucket_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per minute, the mean report return of the risk-on, risk-off and fx buckets."""
     prepare(spark)
     since = rep.quotes_since_first_regime(tables.stored_quotes(spark, data_dir), tables.stored_regime(spark, data_dir))
-    return rep.bucket_returns(rep.report_returns_from(since, block_rows), universe(spark, data_dir))
+    return rep.bucket_returns(rep.report_returns_from(since), universe(spark, data_dir))
 
 
-def cumulative_bucket_returns(spark: SparkSession, data_dir: str,
-                              block_rows: int = config.DEFAULT_BLOCK_ROWS) -> DataFrame:
+def cumulative_bucket_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bucket returns compounded from the first scored minute."""
     prepare(spark)
     first = feat.oldest_minute_micros(tables.stored_regime(spark, data_dir))
-    return rep.cumulative_since(tables.stored_quotes(spark, data_dir), universe(spark, data_dir), first, block_rows)
+    return rep.cumulative_since(tables.stored_quotes(spark, data_dir), universe(spark, data_dir), first)
 
 
 def regime_dashboard(spark: SparkSession, data_dir: str, as_of_micros: int | None = None,
-                     range_minutes: int = rep.DEFAULT_RANGE_MINUTES,
-                     block_rows: int = config.DEFAULT_BLOCK_ROWS) -> DataFrame:
+                     range_minutes: int = rep.DEFAULT_RANGE_MINUTES) -> DataFrame:
     """Trailing stored scores beside cumulative bucket returns, in minute order."""
     prepare(spark)
     regime = tables.stored_regime(spark, data_dir)
-    return _dashboard(spark, data_dir, regime, as_of_micros, range_minutes, block_rows)
+    return _dashboard(spark, data_dir, regime, as_of_micros, range_minutes)
 
 
 def _dashboard(spark: SparkSession, data_dir: str, scores: DataFrame, as_of_micros: int | None,
-               range_minutes: int, block_rows: int) -> DataFrame:
+               range_minutes: int) -> DataFrame:
     first, last = feat.minute_bounds_micros(scores)
     as_of = last if as_of_micros is None else as_of_micros
-    cum = rep.cumulative_since(tables.stored_quotes(spark, data_dir), universe(spark, data_dir), first, block_rows)
+    cum = rep.cumulative_since(tables.stored_quotes(spark, data_dir), universe(spark, data_dir), first)
     return rep.dashboard(scores, cum, as_of if first is not None else None, range_minutes)
 
 
@@ -253,7 +250,7 @@ def report_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     scores = reg.regime_history(f, universe(spark, data_dir), params)
     scores.write.mode("overwrite").parquet(f"{out}/regime")
     scores = spark.read.parquet(f"{out}/regime")
-    return _dashboard(spark, data_dir, scores, as_of_micros, range_minutes, block_rows)
+    return _dashboard(spark, data_dir, scores, as_of_micros, range_minutes)
 
 
 def regime_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

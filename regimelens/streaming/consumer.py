@@ -30,7 +30,6 @@ from regimelens.operators import features as feat
 from regimelens.operators import ingest as ing
 from regimelens.operators import regime as reg
 from regimelens.operators import reports as rep
-from regimelens.operators.dimension import bounded_broadcast
 from regimelens.streaming.batches import read_batches, rows_of, write_batch
 from regimelens.streaming.quotes import _start
 from regimelens.streaming.scores import rescore
@@ -53,8 +52,8 @@ def consume_batch(spark: SparkSession, batch: DataFrame, batch_id: int, universe
     arrived = quotes.filter(F.col("batch_id") == batch_id)
     features = rows_of(read_batches(spark, f"{out}/features", schemas.FEATURES, before=batch_id), schemas.FEATURES)
 
-    marks = bounded_broadcast(
-        features.filter(F.col("symbol").isNotNull()).groupBy("symbol").agg(F.max("minute_ts").alias("feature_mark"))
+    marks = features.filter(F.col("symbol").isNotNull()).groupBy("symbol").agg(
+        F.max("minute_ts").alias("feature_mark")
     )
     late = arrived.join(marks, "symbol", "inner").filter(F.col("minute_ts") <= F.col("feature_mark"))
     write_batch(late.select(*STORED_QUOTES.names, "feature_mark"), f"{out}/late_quotes", batch_id)
