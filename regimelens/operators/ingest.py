@@ -24,9 +24,14 @@ QUOTE_REJECT_REASONS = ("null_value", "bad_json", "missing_key", "null_field", "
 RECORD_ID = ["topic", "partition", "offset"]
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset): landed replays are identical copies."""
-    return records.dropDuplicates(RECORD_ID)
+def decoded_distinct(records: DataFrame) -> DataFrame:
+    """Decode every record and keep one row per (topic, partition, offset).
+
+    Landed replays are identical copies, so they decode identically; decoding
+    first lets the deduplication shuffle the small decoded rows instead of the
+    raw values.
+    """
+    return decode_records(records).drop("key", "value").dropDuplicates(RECORD_ID)
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -84,12 +89,12 @@ def rejected_records(decoded: DataFrame) -> DataFrame:
 
 def quote_ingest(records: DataFrame) -> DataFrame:
     """Typed quotes, one per distinct accepted record."""
-    return accepted_quotes(decode_records(distinct_records(records)))
+    return accepted_quotes(decoded_distinct(records))
 
 
 def quote_rejects(records: DataFrame) -> DataFrame:
     """One row per distinct rejected record with its reason."""
-    return rejected_records(decode_records(distinct_records(records)))
+    return rejected_records(decoded_distinct(records))
 
 
 def quote_value(ts: Column, minute_ts: Column, symbol: Column, price: Column,

@@ -23,14 +23,25 @@ PROVIDER_REJECT_REASONS = ("http_error", "bad_body", "provider_error", "no_price
 LANDED_COLUMNS = ["fetched_at", "provider_symbol", "http_status", "body"]
 
 
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    return responses.dropDuplicates(LANDED_COLUMNS)
-
-
 def with_body(responses: DataFrame) -> DataFrame:
     return responses.withColumn("_doc", J.parse(F.col("body")))
 
 
+def one_per_landed_row(derived: DataFrame) -> DataFrame:
+    """Keep one row per distinct landed response among rows derived from the responses.
+
+    Identical landed rows derive identical rows, so the deduplication runs
+    after the body has been reduced: it shuffles a SHA-256 digest of the body
+    instead of the body itself.
+    """
+    key = ["fetched_at", "provider_symbol", "http_status", "_body_digest"]
+    return derived.dropDuplicates(key).drop("_body_digest")
+
+
+def _digested(responses: DataFrame) -> DataFrame:
+    return with_body(responses).withColumn("_body_digest", F.sha2(F.col("body"), 256))
+
+
 def body_price(doc) -> F.Column:
     """``close``, overridden by ``price``; a field counts when truthy and numeric."""
     def usable(name: str) -> F.Column:
@@ -51,18 +62,21 @@ def body_time(doc, fetched_at) -> F.Column:
 
 def provider_price_extract(responses: DataFrame) -> DataFrame:
     """The usable price of every distinct response whose body is a JSON object."""
-    x = with_body(distinct_responses(responses))
-    return x.filter(J.is_object(F.col("_doc"))).select(
-        "fetched_at", "provider_symbol", body_price(F.col("_doc")).alias("price")
+    x = _digested(responses)
+    rows = x.filter(J.is_object(F.col("_doc"))).select(
+        "fetched_at", "provider_symbol", "http_status", "_body_digest", body_price(F.col("_doc")).alias("price")
     )
+    return one_per_landed_row(rows).drop("http_status")
 
 
 def provider_ts_fallback(responses: DataFrame) -> DataFrame:
     """The provider time text of every distinct response whose body is a JSON object."""
-    x = with_body(distinct_responses(responses))
-    return x.filter(J.is_object(F.col("_doc"))).select(
-        "fetched_at", "provider_symbol", body_time(F.col("_doc"), F.col("fetched_at")).alias("provider_ts")
+    x = _digested(responses)
+    rows = x.filter(J.is_object(F.col("_doc"))).select(
+        "fetched_at", "provider_symbol", "http_status", "_body_digest",
+        body_time(F.col("_doc"), F.col("fetched_at")).alias("provider_ts"),
     )
+    return one_per_landed_row(rows).drop("http_status")
 
 
 def symbol_lookup(universe: DataFrame) -> DataFrame:
@@ -77,9 +91,12 @@ def symbol_lookup(universe: DataFrame) -> DataFrame:
 
 
 def classify_responses(responses: DataFrame, universe: DataFrame) -> DataFrame:
-    """Every distinct response with its price, canonical name and ``reason`` (NULL when accepted)."""
+    """Every distinct response with its price, canonical name and ``reason`` (NULL when accepted).
+
+    The body is not kept.
+    """
     lookup = bounded_broadcast(symbol_lookup(universe))
-    x = with_body(distinct_responses(responses)).join(lookup, "provider_symbol", "left")
+    x = _digested(responses).join(lookup, "provider_symbol", "left")
     doc = F.col("_doc")
     price = body_price(doc)
     status = F.col("http_status")
@@ -90,7 +107,8 @@ def classify_responses(responses: DataFrame, universe: DataFrame) -> DataFrame:
         .when(F.col("price").isNull(), F.lit("no_price"))
         .when(F.col("_asset").isNull(), F.lit("unknown_symbol"))
     )
-    return x.withColumn("price", price).withColumn("reason", reason)
+    classified = x.withColumn("price", price).withColumn("reason", reason).drop("body", "_doc")
+    return one_per_landed_row(classified)
 
 
 def accepted_messages(classified: DataFrame, provider: str = config.DEFAULT_PROVIDER) -> DataFrame:

@@ -23,7 +23,7 @@ def decoded_records(spark: SparkSession, records: DataFrame, out: str) -> DataFr
     Accepted quotes and rejects are then split from the written table, so the
     JSON is parsed once per record.
     """
-    decoded = ing.decode_records(ing.distinct_records(records)).drop("key", "value")
+    decoded = ing.decoded_distinct(records)
     path = f"{out}/decoded_records/{uuid.uuid4().hex}"
     decoded.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -31,8 +31,7 @@ def decoded_records(spark: SparkSession, records: DataFrame, out: str) -> DataFr
 
 def _ingest_to(spark: SparkSession, records: DataFrame, out: str) -> DataFrame:
     """Write rejects and accepted quotes of ``records``; return the quotes as written."""
-    decoded = ing.decode_records(ing.distinct_records(records)).drop("key", "value")
-    decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = ing.decoded_distinct(records).persist(StorageLevel.MEMORY_AND_DISK)
     batch = uuid.uuid4().hex
     write_table(ing.rejected_records(decoded), f"{out}/quote_rejects/{batch}", mode="overwrite")
     ing.accepted_quotes(decoded).write.mode("overwrite").parquet(f"{out}/quotes/{batch}")
@@ -98,7 +97,7 @@ def classified_responses(spark: SparkSession, data_dir: str, out: str) -> DataFr
     """Classify each distinct response once and write it (without the body); return the written rows."""
     classified = prov.classify_responses(tables.provider_responses(spark, data_dir), universe(spark, data_dir))
     path = f"{out}/classified_responses/{uuid.uuid4().hex}"
-    classified.drop("body", "_doc").write.mode("overwrite").parquet(path)
+    classified.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -43,7 +43,8 @@ STORED_QUOTES = StructType(
 def consume_batch(spark: SparkSession, batch: DataFrame, batch_id: int, universe: DataFrame, out: str,
                   params: ScoreParams = config.DEFAULT_PARAMS, lookback_minutes: int | None = None,
                   block_rows: int = config.DEFAULT_BLOCK_ROWS) -> None:
-    decoded = ing.decode_records(batch).drop("key", "value").persist()
+    """Process one micro-batch of decoded records (one row per record id, with its reject reason)."""
+    decoded = batch.persist()
     write_batch(ing.accepted_quotes(decoded), f"{out}/quotes", batch_id)
     write_batch(ing.rejected_records(decoded), f"{out}/quote_rejects", batch_id)
     decoded.unpersist()
@@ -72,7 +73,7 @@ def start_consumer(spark: SparkSession, records: DataFrame, universe: DataFrame,
                    params: ScoreParams = config.DEFAULT_PARAMS, lookback_minutes: int | None = None,
                    block_rows: int = config.DEFAULT_BLOCK_ROWS, trigger: dict | None = None) -> StreamingQuery:
     """Start the consumer on a stream of quote records; every table lands under ``out``."""
-    unique = records.dropDuplicates(ing.RECORD_ID)
+    unique = ing.decoded_distinct(records)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         consume_batch(spark, batch, batch_id, universe, out, params, lookback_minutes, block_rows)

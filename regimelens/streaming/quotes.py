@@ -20,10 +20,10 @@ def start_quote_store(records: DataFrame, out: str, checkpoint: str, trigger: di
     checkpointed state of a streaming deduplication. No watermark is used, so
     late records are stored like any other.
     """
-    unique = records.dropDuplicates(ing.RECORD_ID)
+    unique = ing.decoded_distinct(records)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        decoded = ing.decode_records(batch).drop("key", "value").persist()
+        decoded = batch.persist()
         write_batch(ing.accepted_quotes(decoded), f"{out}/quotes", batch_id)
         write_batch(ing.rejected_records(decoded), f"{out}/quote_rejects", batch_id)
         decoded.unpersist()
@@ -35,15 +35,15 @@ def start_provider_stream(responses: DataFrame, universe: DataFrame, out: str, c
                           provider: str = config.DEFAULT_PROVIDER, trigger: dict | None = None) -> StreamingQuery:
     """Turn a stream of landed provider responses into messages (``out/messages``) and rejects.
 
-    Identical landed rows count once across batches: the deduplication key is
-    the fetch time, provider symbol, status and a SHA-256 digest of the body,
-    which keeps the state small when bodies are large.
+    Identical landed rows count once across batches: responses are classified
+    as they arrive and deduplicated in checkpointed state on the fetch time,
+    provider symbol, status and a SHA-256 digest of the body, which keeps the
+    state small when bodies are large.
     """
-    keyed = responses.withColumn("_body_digest", F.sha2(F.coalesce(F.concat(F.lit("+"), "body"), F.lit("-")), 256))
-    unique = keyed.dropDuplicates(["fetched_at", "provider_symbol", "http_status", "_body_digest"]).drop("_body_digest")
+    unique = prov.classify_responses(responses, universe)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        classified = prov.classify_responses(batch, universe).drop("body", "_doc").persist()
+        classified = batch.persist()
         write_batch(prov.accepted_messages(classified, provider), f"{out}/messages", batch_id)
         write_batch(prov.rejected_responses(classified), f"{out}/provider_rejects", batch_id)
         classified.unpersist()

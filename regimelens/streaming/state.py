@@ -92,8 +92,7 @@ def rolling_update(vol_window: int, z_window: int):
 
 def decoded_quotes(records: DataFrame) -> DataFrame:
     """Accepted quotes of a record stream, each record id once."""
-    unique = records.dropDuplicates(ing.RECORD_ID)
-    return ing.accepted_quotes(ing.decode_records(unique)).select("ts", "minute_ts", "symbol", "price")
+    return ing.accepted_quotes(ing.decoded_distinct(records)).select("ts", "minute_ts", "symbol", "price")
 
 
 def rolling_features_stream(quotes: DataFrame, params: ScoreParams = config.DEFAULT_PARAMS) -> DataFrame:
