@@ -25,13 +25,14 @@ RECORD_ID = ["topic", "partition", "offset"]
 
 
 def decoded_distinct(records: DataFrame) -> DataFrame:
-    """Decode every record and keep one row per (topic, partition, offset).
+    """Keep one record per (topic, partition, offset), then decode it.
 
-    Landed replays are identical copies, so they decode identically; decoding
-    first lets the deduplication shuffle the small decoded rows instead of the
-    raw values.
+    Landed replays are identical copies. Quote values are short JSON texts, so
+    shuffling them costs about what shuffling the decoded rows would, and
+    deduplicating first decodes each record once and keeps the aggregate
+    small.
     """
-    return decode_records(records).drop("key", "value").dropDuplicates(RECORD_ID)
+    return decode_records(records.dropDuplicates(RECORD_ID)).drop("key", "value")
 
 
 def decode_records(records: DataFrame) -> DataFrame:
