@@ -1,4 +1,4 @@
-"""Row-at-a-time reference decoders, written from the acceptance rules, used to check the Spark jobs."""
+"""Row-at-a-time decoders, written from the acceptance rules, used to check the Spark jobs."""
 
 from __future__ import annotations
 

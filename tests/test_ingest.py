@@ -1,4 +1,4 @@
-"""Quote records and provider responses against row-at-a-time reference decoders."""
+"""Quote records and provider responses against row-at-a-time decoders written from the acceptance rules."""
 
 import json
 
@@ -11,7 +11,7 @@ from regimelens.operators import ingest as ing
 from regimelens.operators import provider as prov
 from regimelens.plans import ingest as pi
 from regimelens.plans.universe import UNIVERSE_DIM_SQL
-from tests import reference_decoders as R
+from tests import rowwise_decoders as R
 from tests.helpers import duck
 
 
@@ -27,7 +27,7 @@ def _micros(t):
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_quote_ingest_and_rejects_match_reference(spark, data_root, folder):
+def test_quote_ingest_and_rejects_match_rowwise_decoders(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     accepted, rejected = {}, {}
     for topic, part, off, value in _records(data_dir):
@@ -109,7 +109,7 @@ def _lookup(data_dir):
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_provider_jobs_match_reference(spark, data_root, folder):
+def test_provider_jobs_match_rowwise_decoders(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")

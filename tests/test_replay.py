@@ -3,7 +3,7 @@
 from regimelens.plans.features import features_incremental_replay
 from regimelens.sources import tables
 from tests.helpers import assert_same_rows
-from tests.reference_replay import literal_replay
+from tests.literal_replay import literal_replay
 
 
 def test_replay_equals_literal_replay(spark, odd):

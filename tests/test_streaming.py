@@ -20,7 +20,7 @@ from regimelens.streaming.batches import latest_per_minute, read_batches, rows_o
 from regimelens.streaming.consumer import STORED_QUOTES, start_consumer
 from regimelens.streaming.quotes import run_to_end, start_provider_stream, start_quote_store
 from regimelens.streaming.scores import start_feed, start_regime_scores
-from tests import reference_decoders as R
+from tests import rowwise_decoders as R
 from tests.helpers import assert_same_rows
 
 DRAIN = {"availableNow": True}
