@@ -2,8 +2,10 @@
 
 import re
 
+from regimelens.operators.features import compute_features
 from regimelens.plans import features as pf
 from regimelens.plans import reports as pp
+from regimelens.sources import tables
 
 
 def _scans(df):
@@ -25,3 +27,11 @@ def test_time_marks_read_only_the_minute_column(spark, sf001):
     assert len(scans) == 4
     for scan in scans:
         assert "ReadSchema: struct<minute_ts:timestamp>" in scan
+
+
+def test_feature_shuffles_are_keyed_by_symbol_and_never_single(spark, sf001):
+    plan = compute_features(tables.stored_quotes(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line and "Broadcast" not in line]
+    assert exchanges
+    assert not any("SinglePartition" in line for line in exchanges)
+    assert all("hashpartitioning(_series_key" in line for line in exchanges)
