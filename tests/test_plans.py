@@ -2,6 +2,7 @@
 
 import re
 
+from regimelens.operators.dimension import bounded_broadcast
 from regimelens.operators.features import compute_features
 from regimelens.plans import features as pf
 from regimelens.plans import reports as pp
@@ -35,3 +36,13 @@ def test_feature_shuffles_are_keyed_by_symbol_and_never_single(spark, sf001):
     assert exchanges
     assert not any("SinglePartition" in line for line in exchanges)
     assert all("hashpartitioning(_series_key" in line for line in exchanges)
+
+
+def test_broadcast_hint_only_within_the_row_bound(spark):
+    dim = spark.range(3).withColumnRenamed("id", "k")
+
+    def hinted(df):
+        return "strategy=broadcast" in df._jdf.queryExecution().analyzed().toString()
+
+    assert hinted(bounded_broadcast(dim, max_rows=3))
+    assert not hinted(bounded_broadcast(dim, max_rows=2))
