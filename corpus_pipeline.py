@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from regimelens.llm import exact_dedup, language, toxicity
 from regimelens.session import run_folder
@@ -17,15 +16,14 @@ LEAST_LANGUAGE_SCORE = 0.5
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents not called toxic by models learned from the folder's labels."""
     weights = toxicity.stem_weights(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return toxicity.toxicity(docs, weights, columns=tuple(docs.columns)).filter(
-        "predicted = 0").select(docs.columns)
+    return docs.filter(toxicity.toxicity_scorer(spark, weights)("text") < toxicity.CUTOFF)
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose text is in a language that the corpus labels."""
-    found = language.identify_language(docs, language.language_model(docs), columns=tuple(docs.columns))
-    return found.filter((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-                        ).select(docs.columns)
+    identify = language.language_identifier(spark, language.language_model(docs))
+    # A text of unknown language has score 0.
+    return docs.filter(identify("text")["score"] >= LEAST_LANGUAGE_SCORE)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -6,11 +6,11 @@ each batch of texts is scored in numpy by adding up the rows of the n-grams that
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regimelens.llm import chars
@@ -46,38 +46,33 @@ def language_model(labelled: DataFrame, text_col: str = "text", lang_col: str =
     return languages, np.log(found / found.sum(axis=0)).astype(np.float32)
 
 
-def identify_language(documents: DataFrame, model: tuple[list[str], np.ndarray], text_col: str = "text",
-                      columns: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """``columns`` of each document with ``lang_pred`` and ``score`` (0 to 1).
+def language_identifier(spark: SparkSession, model: tuple[list[str], np.ndarray]) -> Callable[[Column | str], Column]:
+    """A column function that gives each text a struct of ``lang`` and ``score`` (0 to 1).
 
     A text that is null or has no letter is ``und`` with score 0, as is every text when the
     model knows no language.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(model)
 
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("lang string, score double")
+    def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         languages, weights = shared.value
         names = np.array([*languages, UNKNOWN], dtype=object)
-        for batch in batches:
-            total, found = np.zeros((len(batch), len(languages))), np.zeros(len(batch))
-            for row, first, buckets in _ngrams(batch.pop("_text").tolist()):
-                n = buckets.shape[0] * np.diff(first, append=buckets.shape[1])
+        for texts in batches:
+            total, found = np.zeros((len(texts), len(languages))), np.zeros(len(texts))
+            for row, first, buckets in _ngrams(texts.tolist()):
                 for order in buckets:
-                    np.add.at(total, row, np.add.reduceat(weights[order], first, axis=0, dtype=np.float64))
-                np.add.at(found, row, n)
+                    np.add.at(total, row, np.add.reduceat(weights[order], first, axis=0))
+                np.add.at(found, row, len(buckets) * np.diff(first, append=buckets.shape[1]))
             known = (found > 0) & bool(languages)
-            best = np.full(len(batch), len(languages))
-            score = np.zeros(len(batch))
+            best, score = np.full(len(texts), len(languages)), np.zeros(len(texts))
             if known.any():
                 scaled = total[known] * (np.minimum(found[known], SCORED_NGRAMS) / found[known])[:, None]
                 best[known] = scaled.argmax(axis=1)
                 score[known] = 1 / np.exp(scaled - scaled.max(axis=1, keepdims=True)).sum(axis=1)
-            batch["lang_pred"], batch["score"] = names[best], score
-            yield batch
+            yield pd.DataFrame({"lang": names[best], "score": score})
 
-    kept = documents.select(*columns, F.col(text_col).alias("_text"))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema if f.name != "_text")
-    return kept.mapInPandas(predict, f"{fields}, lang_pred string, score double")
+    return identify
 
 
 def _ngrams(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -18,16 +18,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _table(spark, data_dir, "documents")
     labels = _table(spark, data_dir, "labels").filter(~held_out("doc_id"))
     weights = toxicity.stem_weights(documents, labels)
-    scored = toxicity.toxicity(documents, weights)
-    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", "predicted")
+    score = toxicity.toxicity_scorer(spark, weights)
+    return documents.select("doc_id", held_out("doc_id").alias("held_out"), score("text").alias("score")).withColumn(
+        "predicted", (F.col("score") >= toxicity.CUTOFF).cast("int"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from documents outside the held-out fold."""
     documents = _table(spark, data_dir, "documents")
     model = language.language_model(documents.filter(~held_out("doc_id")))
-    found = language.identify_language(documents, model)
-    return found.select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
+    found = documents.select("doc_id", language.language_identifier(spark, model)("text").alias("found"))
+    return found.select("doc_id", held_out("doc_id").alias("held_out"), F.col("found.lang").alias("lang_pred"),
+                        "found.score")
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

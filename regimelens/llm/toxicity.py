@@ -10,12 +10,11 @@ two log-likelihoods per word.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regimelens.llm import chars
@@ -81,34 +80,30 @@ def stem_weights(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id"
         shared.unpersist()
 
 
-def toxicity(documents: DataFrame, weights: pd.DataFrame, text_col: str = "text", columns: tuple[str, ...] = ("doc_id",),
-             threshold: float = THRESHOLD) -> DataFrame:
-    """``columns`` of each document with its toxicity ``score`` (0 to 1) and ``predicted`` (1 from 0.7 on).
+def toxicity_scorer(spark: SparkSession, weights: pd.DataFrame, threshold: float = THRESHOLD
+                    ) -> Callable[[Column | str], Column]:
+    """A column function that gives each text its toxicity from 0 to 1; from ``CUTOFF`` on it is toxic.
 
     Null, empty and wordless texts carry no evidence and get the score of a neutral text.
     """
-    spark = documents.sparkSession
     model = spark.sparkContext.broadcast((weights["stem"].to_numpy(np.int64), weights["weight"].to_numpy(np.float64)))
-    base = math.log(CUTOFF / (1 - CUTOFF))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         stems, weight = model.value
-        for batch in batches:
-            evidence, words = np.zeros(len(batch)), np.zeros(len(batch))
-            for row, stem, _ in _stems(batch.pop("_text")):
-                words += np.bincount(row, minlength=len(batch))
+        for texts in batches:
+            evidence, words = np.zeros(len(texts)), np.zeros(len(texts))
+            for row, stem, _ in _stems(texts):
+                words += np.bincount(row, minlength=len(texts))
                 if len(stems):
                     at = np.minimum(np.searchsorted(stems, stem), len(stems) - 1)
                     found = np.flatnonzero(stems[at] == stem)
-                    evidence += np.bincount(row[found], weight[at[found]], len(batch))
-            x = base + STEEPNESS * (evidence / np.maximum(words, 1) - threshold)
-            batch["score"] = 1 / (1 + np.exp(-np.clip(x, -50, 50)))
-            batch["predicted"] = (x >= base).astype(np.int32)
-            yield batch
-
-    kept = documents.select(*columns, F.col(text_col).alias("_text"))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema if f.name != "_text")
-    return kept.mapInPandas(score, f"{fields}, score double, predicted int")
+                    evidence += np.bincount(row[found], weight[at[found]], len(texts))
+            x = STEEPNESS * (evidence / np.maximum(words, 1) - threshold)
+            # At the threshold the score is exactly the cutoff.
+            yield pd.Series(CUTOFF / (CUTOFF + (1 - CUTOFF) * np.exp(-np.clip(x, -50, 50))))
+
+    return score
 
 
 def _stems(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
