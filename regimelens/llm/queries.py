@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regimelens.llm import exact_dedup, language, toxicity
+from regimelens.llm import bpe, exact_dedup, jaccard_join, language, packing, token_counts, token_files, toxicity, warc
 from regimelens.llm.samples import held_out
 
 
@@ -35,3 +37,38 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are copies of one another, and which one of each group stays."""
     return exact_dedup.exact_duplicates(_table(spark, data_dir, "documents"))
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens in each line of every document."""
+    return token_counts.section_token_counts(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    return bpe.encode_and_decode(_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as read back from the WARC archives it was written to."""
+    return warc.read_archives(warc.write_archives(_table(spark, data_dir, "pages")))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in the packed training sequences."""
+    return packing.pack_documents(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"), end_id=1)
+
+
+def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as read back from the binary token files it was written to."""
+    return token_files.read_back(token_files.write_token_files(
+        _table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"), end_id=0))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return jaccard_join.similar_documents(_table(spark, data_dir, "documents"), words=4, percent=85)
