@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regimelens.llm import exact_dedup, language, toxicity
+from regimelens.llm import exact_dedup, jaccard_join, language, packing, toxicity
+from regimelens.operators.dimension import bounded_broadcast
 from regimelens.session import run_folder
 
 # A text whose language is less certain than this is no running text of any known language.
@@ -28,14 +30,30 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    kept = exact_dedup.exact_duplicates(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    return _without(docs, exact_dedup.exact_duplicates(docs).filter("not kept"))
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group of similar texts, that with the smallest id."""
+    return _without(docs, jaccard_join.similar_documents(docs).filter("doc_id != component_id"))
+
+
+def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Where the tokens of each document lie in sequences of equal length."""
+    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=1)
+
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents without those dropped; documents without an id stay."""
+    return docs.join(bounded_broadcast(dropped.select("doc_id")), "doc_id", "left_anti").select(docs.columns)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
     ("toxicity", drop_toxic),
     ("language_id", drop_unknown_language),
     ("exact_dedup", drop_copies),
+    ("near_dedup", drop_near_copies),
+    ("packing", pack),
 ]
 
 

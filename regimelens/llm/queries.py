@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regimelens.llm import bpe, exact_dedup, jaccard_join, language, packing, token_counts, token_files, toxicity, warc
+from regimelens.llm import bpe, exact_dedup, jaccard_join, language, packing, token_counts, token_files, toxicity, vector_dedup, warc
 from regimelens.llm.samples import held_out
 
 
@@ -72,3 +72,8 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     return jaccard_join.similar_documents(_table(spark, data_dir, "documents"), words=4, percent=85)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors of one label whose cosine is at least 0.93."""
+    return vector_dedup.similar_vectors(_table(spark, data_dir, "embeddings"))

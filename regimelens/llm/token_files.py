@@ -40,7 +40,7 @@ class TokenFileWriter:
     def __init__(self, path: str, width: int, frame_bytes: int = FRAME_BYTES):
         store, at = open_store(path)
         store.create_dir(at.rpartition("/")[0], recursive=True)
-        self._out = store.open_output_stream(at)
+        self._out = store.open_output_stream(at, compression=None)
         self._type, self._frame_bytes = np.dtype(f"<u{width}"), frame_bytes
         self._zstd = zstandard.ZstdCompressor(level=3)
         self._held = bytearray()

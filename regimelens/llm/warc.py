@@ -62,7 +62,7 @@ def write_archives(pages: DataFrame, date: str | None = None, id_col: str = "pag
                 if out is None:
                     store, at = open_store(path)
                     store.create_dir(at.rpartition("/")[0], recursive=True)
-                    out = store.open_output_stream(at)
+                    out = store.open_output_stream(at, compression=None)
                 if row.chunk == 0:
                     gz, digest = zlib.compressobj(1, wbits=31), hashlib.sha1()
                     out.write(gz.compress(_header(row, date)))
