@@ -7,8 +7,8 @@ tokens that is the same for all (here rare tokens first). The join works in two
    gather copies and variants of a text into groups at a cost that doesn't grow with the square
    of their number.
 2. What is left are pairs in different groups. For a document and a group that share a token,
-   the overlap with the union of the group's tokens bounds the overlap with every member, and
-   only a group that reaches the threshold is opened and its members compared.
+   the overlap with the union of the group's first tokens bounds the overlap with every member,
+   and only a group that can reach the threshold is opened and its members compared.
 
 Every pair that is similar is in one group after the first step or compared in the second, so no
 link between groups is missed.
@@ -29,7 +29,7 @@ from regimelens.llm.shingles import shingle_set
 from regimelens.operators.dimension import bounded_broadcast
 from regimelens.session import run_folder
 
-COUNT_BUCKETS = 1 << 20
+COUNT_BUCKETS = 1 << 18
 
 
 def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -50,48 +50,58 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     # Documents with equal sets are one node from here on.
     nodes = keep(texts.mapInPandas(_describe(words), "id long, n long, node long"), "nodes")
-    firsts = keep(texts.select("text").mapInPandas(_first_tokens(words, percent, _token_levels(texts, words)),
-                                                   "token long, node long, n long"), "firsts")
-    leads = firsts.groupBy("token").agg(F.min("node").alias("lead"), F.max("node").alias("last")).filter("lead < last")
-    shared = keep(firsts.join(leads.select("token", "lead"), "token").distinct(), "shared")
-
-    wanted = shared.select("node").distinct().join(
-        nodes.groupBy("node").agg(F.min("id").alias("id")), "node")
-    sets = keep(texts.join(bounded_broadcast(wanted), "id").select("node", "text").mapInPandas(
-        _tokens(words), "node long, tokens array<long>"), "sets")
-
-    def similar(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) of nodes that link."""
-        left = sets.select(F.col("node").alias("a"), F.col("tokens").alias("a_tokens"))
-        right = sets.select(F.col("node").alias("b"), F.col("tokens").alias("b_tokens"))
+    firsts = keep(texts.select("text").mapInPandas(
+        _first_tokens(words, percent, _token_levels(texts, words)), "node long, n long, first array<long>")
+        .dropDuplicates(["node"]), "firsts")
+    tokens = firsts.select("node", "n", F.explode("first").alias("token"))
+    leads = tokens.groupBy("token").agg(F.min("node").alias("lead"), F.max("node").alias("last")).filter("lead < last")
+    shared = keep(tokens.join(leads.select("token", "lead"), "token"), "shared")
+
+    def similar(pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs (a, b) of nodes that link; whole sets are compared only where the first tokens allow it."""
+        left, right = ([F.col(c).alias(f"{side}_{c}") for c in ("node", "n", "first")] for side in "ab")
+        upto = F.least(F.element_at("a_first", -1), F.element_at("b_first", -1))
+        held = F.size(F.array_intersect("a_first", "b_first"))
+        differ = sum(F.size(F.filter(first, lambda t: t <= upto)) - held for first in ("a_first", "b_first"))
+        close = keep(
+            pairs.join(firsts.select(left), F.col("a") == F.col("a_node"))
+            .join(firsts.select(right), F.col("b") == F.col("b_node"))
+            .filter(differ * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)).select("a", "b"),
+            f"{name}_close")
+        wanted = close.select(F.col("a").alias("node")).union(close.select("b")).distinct().join(
+            nodes.groupBy("node").agg(F.min("id").alias("id")), "node")
+        sets = keep(texts.join(bounded_broadcast(wanted), "id").select("node", "text").dropDuplicates(["node"]).mapInPandas(
+            _tokens(words), "node long, tokens array<long>"), f"{name}_sets")
         both = F.size(F.array_intersect("a_tokens", "b_tokens"))
-        return pairs.join(left, "a").join(right, "b").filter(
-            both * (100 + percent) >= (F.size("a_tokens") + F.size("b_tokens")) * percent).select("a", "b")
+        return keep(
+            close.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("a_tokens")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("b_tokens")), "b")
+            .filter(both * (100 + percent) >= (F.size("a_tokens") + F.size("b_tokens")) * percent).select("a", "b"), name)
 
-    led = keep(similar(shared.filter("node != lead").select(F.col("node").alias("a"), F.col("lead").alias("b")).distinct()),
-               "led")
+    led = similar(shared.filter("node != lead").select(F.col("node").alias("a"), F.col("lead").alias("b")).distinct(), "led")
     groups = connected_components(led)
     placed = shared.select("token", "node", "n").join(groups, "node", "left").select(
         "token", "node", "n", F.coalesce("component", "node").alias("group"))
     split = placed.groupBy("token").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).filter("lo < hi")
     placed = keep(placed.join(split.select("token"), "token"), "placed")
 
-    # The matrix: which groups hold a token of a document of another group, and how much of it they could hold.
-    columns = placed.select("token", F.col("group").alias("other")).distinct()
-    met = placed.join(columns, "token").filter("group != other").select("node", "n", "other").distinct()
-    members = placed.select("node", F.col("group").alias("other")).distinct()
-    union = members.join(sets, "node").select("other", F.explode("tokens").alias("token")).distinct()
-    opened = keep(
-        met.join(sets, "node").select("node", "n", "other", F.explode("tokens").alias("token"))
-        .join(union, ["other", "token"]).groupBy("node", "n", "other").agg(F.count("*").alias("held"))
-        .filter(F.col("held") * 100 >= F.col("n") * percent), "opened")
+    # The matrix: each group with the first tokens of all its members. A document looks for partners at least as
+    # large as itself. Of its first tokens those that no member has must be few; beyond `upto`, the last of a
+    # member's first tokens, the matrix doesn't tell, and the document's tokens count as held.
+    union = placed.groupBy("token", F.col("group").alias("other")).agg(F.max("n").alias("largest"))
+    extent = firsts.join(groups, "node", "left").groupBy(F.coalesce("component", "node").alias("other")).agg(
+        F.min(F.element_at("first", -1)).alias("upto"))
+    held = placed.join(union, "token").filter("group != other and largest >= n").groupBy("node", "other").agg(
+        F.count("*").alias("held"))
+    missed = F.size(F.filter("first", lambda t: t <= F.col("upto"))) - F.col("held")
+    opened = held.join(extent, "other").join(firsts, "node").filter(
+        missed * (100 + percent) <= F.col("n") * (100 - percent)).select("node", "n", "other")
     partners = placed.select("token", F.col("node").alias("b"), F.col("n").alias("b_n"), F.col("group").alias("other"))
     compared = (
-        opened.select("node", "n", "other").join(placed.select("token", "node"), "node")
-        .join(partners, ["token", "other"])
-        .filter((F.col("n") * 100 >= F.col("b_n") * percent) & (F.col("b_n") * 100 >= F.col("n") * percent))
-        .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
-    linked = connected_components(led.union(similar(compared)))
+        opened.join(placed.select("token", "node"), "node").join(partners, ["token", "other"])
+        .filter((F.col("b_n") >= F.col("n")) & (F.col("n") * 100 >= F.col("b_n") * percent))
+        .select(F.col("node").alias("a"), "b").distinct())
+    linked = connected_components(led.union(similar(compared, "opened")))
 
     # A component is named by its smallest document, not by its smallest node.
     named = nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -139,22 +149,21 @@ def _token_levels(texts: DataFrame, words: int) -> np.ndarray:
 
 
 def _first_tokens(words: int, percent: int, levels: np.ndarray):
-    """The tokens of each set of which two similar sets must share one."""
+    """The tokens of each set of which two similar sets must share one, rare ones first.
+
+    Each is a number that orders it among all tokens: its level, then the first bits of its hash.
+    """
     def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
         for batch in batches:
-            found, nodes, sizes = [], [], []
+            rows = []
             for text in batch["text"]:
                 tokens = shingle_set(text, words)
                 node, n = _node(tokens), len(tokens)
                 if n and node not in seen:
                     seen.add(node)
-                    rare_first = np.argsort(levels[(tokens % np.uint64(COUNT_BUCKETS)).astype(np.int64)], kind="stable")
-                    found.append(tokens[rare_first[:n - (n * percent + 99) // 100 + 1]])
-                    nodes.append(node)
-                    sizes.append(n)
-            if found:
-                times = list(map(len, found))
-                yield pd.DataFrame({"token": np.concatenate(found).view(np.int64), "node": np.repeat(nodes, times),
-                                    "n": np.repeat(sizes, times)})
+                    level = levels[(tokens % np.uint64(COUNT_BUCKETS)).astype(np.int64)].astype(np.int64)
+                    ordered = np.sort((level << 57) | (tokens >> np.uint64(7)).astype(np.int64))
+                    rows.append((node, n, ordered[:n - (n * percent + 99) // 100 + 1]))
+            yield pd.DataFrame(rows, columns=["node", "n", "first"])
     return first
