@@ -29,26 +29,27 @@ def packing_patterns(histogram: dict[int, int], capacity: int) -> list[tuple[int
     packs: dict[int, dict[tuple[int, ...], int]] = defaultdict(lambda: defaultdict(int))
     for length in sorted(histogram, reverse=True):
         left = histogram[length]
-        # Packs that gain this length in this turn must not be seen again under their new size.
+        # Packs that gain this length in this turn are not seen again before the next one.
         grown: list[tuple[int, tuple[int, ...], int]] = []
-        while left:
-            size = min((s for s in packs if s + length <= capacity), default=0)
-            if not size:
-                # New packs hold as many pieces of this length as fit.
-                fit = min(capacity // length, left)
-                count = left // fit
-                grown.append((fit * length, (length,) * fit, count))
-                left -= fit * count
-                continue
-            pattern, count = packs[size].popitem()
-            if not packs[size]:
+        for size in sorted(packs):
+            if not left or size + length > capacity:
+                break
+            waiting = packs[size]
+            while left and waiting:
+                pattern, count = waiting.popitem()
+                fit = min((capacity - size) // length, left)
+                used = min(count, left // fit)
+                grown.append((size + fit * length, pattern + (length,) * fit, used))
+                left -= fit * used
+                if count > used:
+                    waiting[pattern] = count - used
+            if not waiting:
                 del packs[size]
-            fit = min((capacity - size) // length, left)
-            used = min(count, left // fit)
-            grown.append((size + fit * length, pattern + (length,) * fit, used))
-            left -= fit * used
-            if count > used:
-                packs[size][pattern] = count - used
+        while left:
+            # New packs hold as many pieces of this length as fit.
+            fit = min(capacity // length, left)
+            grown.append((fit * length, (length,) * fit, left // fit))
+            left %= fit
         for size, pattern, count in grown:
             packs[size][pattern] += count
     return [(count, pattern) for size in sorted(packs) for pattern, count in packs[size].items()]
