@@ -17,8 +17,15 @@ NUMERIC_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def parse(text: Column) -> Column:
-    """JSON text to VARIANT; NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """JSON text to VARIANT; NULL when the text is not exactly one JSON value.
+
+    ``try_parse_json`` stops after the first value and ignores what follows it. Inside an array and
+    inside an object the text can't end early in both, and a second value would be a second element.
+    """
+    inside = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    single = F.try_variant_get(inside, "$[1]", "variant").isNull()
+    field_too = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when(single & field_too, F.try_variant_get(inside, "$[0]", "variant"))
 
 
 def field(doc: Column, name: str) -> Column:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regimelens.session import run_folder
+
 BLOCK_UNIT = "day"
 
 
@@ -55,9 +57,14 @@ def ordered_positions(df: DataFrame, order: list[Column], position_col: str = "p
     """Number rows 1, 2, ... in ``order`` without a single-task window.
 
     Rows are range-partitioned on the order, numbered within each range, and
-    shifted by the row count of the ranges before it.
+    shifted by the row count of the ranges before it. The ranges are written
+    once: a second run would sample other boundaries, and its counts would not
+    fit the rows of the first.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    spark = df.sparkSession
+    table = f"{run_folder(spark, 'ordered_positions')}/ranges"
+    df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).write.parquet(table)
+    ranged = spark.read.parquet(table)
     numbered = ranged.withColumn(
         "_in_range", F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     )

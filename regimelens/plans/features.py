@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regimelens import config, schemas
 from regimelens.config import ScoreParams
@@ -164,10 +165,22 @@ def features_incremental(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     prepare(spark)
     out = output_folder(spark, "features_incremental", out_dir)
-    features = feature_table(spark, data_dir, out)
-    new_rows = feat.features_incremental(tables.stored_quotes(spark, data_dir), features, params,
-                                         lookback_minutes, block_rows)
-    return append_batch(spark, new_rows, out)
+    return append_batch(spark, owed_features(spark, data_dir, out, params, lookback_minutes, block_rows), out)
+
+
+def owed_features(spark: SparkSession, data_dir: str, out: str, params: ScoreParams, lookback_minutes: int | None,
+                  block_rows: int) -> DataFrame:
+    """The feature rows that the table under ``out`` still lacks.
+
+    Rows without a symbol have no mark in the stored features; they are owed until an earlier
+    run under ``out`` has appended their minute.
+    """
+    rows = feat.features_incremental(tables.stored_quotes(spark, data_dir), feature_table(spark, data_dir, out), params,
+                                     lookback_minutes, block_rows)
+    done = feat.newest_minute_micros(appended_features(spark, out).filter(F.col("symbol").isNull()))
+    if done is None:
+        return rows
+    return rows.filter(F.col("symbol").isNotNull() | (F.col("minute_ts") > F.timestamp_micros(F.lit(done))))
 
 
 def append_batch(spark: SparkSession, rows: DataFrame, out: str) -> DataFrame:
@@ -178,8 +191,11 @@ def append_batch(spark: SparkSession, rows: DataFrame, out: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     """The features table: stored features plus every batch appended under ``out``."""
-    appended = tables.read_parquet(spark, f"{out}/feature_batches/*", schemas.FEATURES)
-    return tables.stored_features(spark, data_dir).unionByName(appended)
+    return tables.stored_features(spark, data_dir).unionByName(appended_features(spark, out))
+
+
+def appended_features(spark: SparkSession, out: str) -> DataFrame:
+    return tables.read_parquet(spark, f"{out}/feature_batches/*", schemas.FEATURES)
 
 
 def features_incremental_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 from regimelens import config, schemas
@@ -12,7 +14,7 @@ from regimelens.config import ScoreParams
 from regimelens.operators import features as feat
 from regimelens.operators import regime as reg
 from regimelens.plans.common import output_folder, prepare, universe
-from regimelens.plans.features import FEATURES_FULL_SQL, FEATURES_INCREMENTAL_SQL, append_batch, feature_table
+from regimelens.plans.features import FEATURES_FULL_SQL, FEATURES_INCREMENTAL_SQL, append_batch, feature_table, owed_features
 from regimelens.plans.universe import UNIVERSE_DIM_SQL
 from regimelens.sources import tables
 from regimelens.sources.sinks import write_and_reload
@@ -79,13 +81,21 @@ FROM f LEFT JOIN u ON f.symbol = u.name
 def write_scores(spark: SparkSession, features: DataFrame, uni: DataFrame, out: str,
                  params: ScoreParams) -> DataFrame:
     """Score ``features``, write the contribution rows then the score rows; return the scores written."""
-    batch = uuid.uuid4().hex
+    # Names in order of time, so that readers can tell the newest batch.
+    batch = f"batch={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     contribs = write_and_reload(spark, reg.contributions(features, uni), f"{out}/regime_contribs/{batch}",
                                 schemas.CONTRIBS, mode="overwrite")
     scores = reg.score_minutes(contribs, params)
     return write_and_reload(spark, scores, f"{out}/regime/{batch}", schemas.REGIME, mode="overwrite")
 
 
+def current_rows(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """The rows of ``regime`` or ``regime_contribs`` under ``out``, each minute from its newest batch only."""
+    rows = spark.read.option("basePath", f"{out}/{table}").parquet(f"{out}/{table}/batch=*")
+    newest = rows.groupBy("minute_ts").agg(F.max("batch").alias("batch"))
+    return rows.join(newest, ["minute_ts", "batch"]).drop("batch")
+
+
 def regime_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored feature row's weighted contribution."""
     prepare(spark)
@@ -137,15 +147,13 @@ def regime_incremental(spark: SparkSession, data_dir: str, out_dir: str | None =
     Each affected minute is scored from all of its feature rows, stored and
     new, so a late row rescores an older minute. The new feature rows are
     appended to the features table and the affected minutes' scores and
-    contributions are written as one batch; readers take each minute from its
-    newest batch.
+    contributions are written as one batch; ``current_rows`` takes each minute
+    from its newest batch.
     """
     prepare(spark)
     out = output_folder(spark, "regime_incremental", out_dir)
     before = feature_table(spark, data_dir, out)
-    new_rows = feat.features_incremental(tables.stored_quotes(spark, data_dir), before, params,
-                                         lookback_minutes, block_rows)
-    added = append_batch(spark, new_rows, out)
+    added = append_batch(spark, owed_features(spark, data_dir, out, params, lookback_minutes, block_rows), out)
     touched = added.select("minute_ts").distinct()
     rows = before.join(touched, "minute_ts", "left_semi").unionByName(added)
     return write_scores(spark, rows, universe(spark, data_dir), out, params)

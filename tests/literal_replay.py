@@ -1,45 +1,52 @@
-"""A literal replay of incremental feature runs with DuckDB: one run per stored minute, in order.
+"""A literal replay of incremental feature runs: one run per stored minute, in order, in plain Python.
 
 Slow by design; it checks the one-pass replay on small tables.
 """
 
 from __future__ import annotations
 
-import duckdb
+import math
+import statistics
+from collections import defaultdict
+from datetime import timedelta
+
 import pandas as pd
 
-ORDER = "minute_ts, ts NULLS FIRST, price, rid"
+COLUMNS = ["ts", "minute_ts", "symbol", "ret_1m", "vol_15m", "zret_60m"]
 
 
 def literal_replay(quotes_path: str, lookback_minutes: int = 65) -> pd.DataFrame:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    con.execute(f"CREATE TABLE q AS SELECT *, row_number() OVER () AS rid FROM read_parquet('{quotes_path}') "
-                "WHERE NOT isnan(price) OR price IS NULL")
-    con.execute("CREATE TABLE feature_store (ts TIMESTAMPTZ, minute_ts TIMESTAMPTZ, symbol VARCHAR, ret_1m DOUBLE, "
-                "vol_15m DOUBLE, zret_60m DOUBLE)")
-    minutes = [r[0] for r in con.execute(
-        f"SELECT DISTINCT minute_ts FROM read_parquet('{quotes_path}') ORDER BY 1").fetchall()]
-    step = f"""
-    INSERT INTO feature_store
-    WITH mark AS (SELECT max(minute_ts) AS m FROM feature_store),
-    c AS (SELECT * FROM q WHERE minute_ts <= $m AND ((SELECT m FROM mark) IS NULL
-          OR minute_ts >= (SELECT m FROM mark) - INTERVAL {lookback_minutes} MINUTE)),
-    r AS (SELECT ts, minute_ts, symbol, price, rid,
-                 price / nullif(lag(price) OVER (PARTITION BY symbol ORDER BY {ORDER}), 0) - 1 AS ret_1m FROM c),
-    w AS (SELECT ts, minute_ts, symbol, ret_1m,
-           stddev_samp(ret_1m) OVER (PARTITION BY symbol ORDER BY {ORDER} ROWS BETWEEN 15 PRECEDING AND CURRENT ROW)
-             AS vol_15m,
-           (ret_1m - avg(ret_1m) OVER (PARTITION BY symbol ORDER BY {ORDER} ROWS BETWEEN 60 PRECEDING AND CURRENT ROW))
-           / nullif(stddev_samp(ret_1m) OVER (PARTITION BY symbol ORDER BY {ORDER}
-                                              ROWS BETWEEN 60 PRECEDING AND CURRENT ROW), 0) AS zret_60m
-          FROM r)
-    SELECT w.ts, w.minute_ts, w.symbol, w.ret_1m, w.vol_15m, w.zret_60m
-    FROM w LEFT JOIN (SELECT symbol, max(minute_ts) AS mk FROM feature_store WHERE symbol IS NOT NULL
-                      GROUP BY symbol) k ON w.symbol = k.symbol
-    WHERE w.ret_1m IS NOT NULL AND (k.mk IS NULL OR w.minute_ts > k.mk)
-      AND (w.symbol IS NOT NULL OR w.minute_ts = $m)
-    """
-    for m in minutes:
-        con.execute(step, {"m": m})
-    return con.execute("SELECT * FROM feature_store").fetchdf()
+    quotes = pd.read_parquet(quotes_path)
+    by_symbol = defaultdict(list)
+    for q in quotes.itertuples():
+        if q.price is not None and not math.isnan(q.price):
+            ts = None if pd.isna(q.ts) else q.ts
+            by_symbol[None if pd.isna(q.symbol) else q.symbol].append((q.minute_ts, ts, q.price))
+    for rows in by_symbol.values():
+        rows.sort(key=lambda r: (r[0], r[1] is not None, r[1] or r[0], r[2]))
+    found, newest, marks = [], None, {}
+    for now in sorted(quotes["minute_ts"].unique()):
+        since = None if newest is None else newest - timedelta(minutes=lookback_minutes)
+        fresh = [row for symbol, rows in by_symbol.items() for row in _owed(symbol, rows, since, now, marks.get(symbol))]
+        for row in fresh:
+            if row[2] is not None:
+                marks[row[2]] = max(marks.get(row[2], row[1]), row[1])
+            newest = row[1] if newest is None else max(newest, row[1])
+        found += fresh
+    return pd.DataFrame(found, columns=COLUMNS)
+
+
+def _owed(symbol, rows, since, now, mark):
+    """The feature rows of one symbol that a run at minute ``now`` adds."""
+    seen = [r for r in rows if r[0] <= now and (since is None or r[0] >= since)]
+    if not seen or (seen[-1][0] != now if symbol is None else mark is not None and seen[-1][0] <= mark):
+        return
+    returns = [None] + [b[2] / a[2] - 1 if a[2] else None for a, b in zip(seen, seen[1:])]
+    for i, (minute, ts, _) in enumerate(seen):
+        is_new = minute == now if symbol is None else mark is None or minute > mark
+        if is_new and returns[i] is not None:
+            short = [r for r in returns[max(i - 15, 0):i + 1] if r is not None]
+            long = [r for r in returns[max(i - 60, 0):i + 1] if r is not None]
+            spread = statistics.stdev(long) if len(long) > 1 else None
+            yield (ts, minute, symbol, returns[i], statistics.stdev(short) if len(short) > 1 else None,
+                   (returns[i] - statistics.fmean(long)) / spread if spread else None)

@@ -66,3 +66,18 @@ def test_ordered_positions(spark):
     key = lambda r: (r.contrib is None, -(r.contrib or 0.0), r.symbol is None, r.symbol or "")
     by_pos = [key(r) for r in sorted(got, key=lambda r: r.position)]
     assert by_pos == sorted(by_pos)
+
+
+def test_positions_of_many_rows_over_many_partitions(spark):
+    n = 200_000
+    df = spark.range(n, numPartitions=16).select(
+        F.rand(5).alias("contrib"), F.concat(F.lit("S"), "id").alias("symbol"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = O.ordered_positions(df, [F.col("contrib").desc_nulls_last(), F.col("symbol").asc_nulls_last()]).toPandas()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    got = got.sort_values("position")
+    assert got["position"].tolist() == list(range(1, n + 1))
+    assert got["contrib"].is_monotonic_decreasing
