@@ -19,6 +19,8 @@ not wait for a later one.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,8 +32,9 @@ from regimelens.operators import features as feat
 from regimelens.operators import ingest as ing
 from regimelens.operators import regime as reg
 from regimelens.operators import reports as rep
+from regimelens.sources.streams import read_landed
 from regimelens.streaming.batches import read_batches, rows_of, write_batch
-from regimelens.streaming.quotes import _start
+from regimelens.streaming.quotes import _start, run_to_end
 from regimelens.streaming.scores import rescore
 
 STORED_QUOTES = StructType(
@@ -79,3 +82,27 @@ def start_consumer(spark: SparkSession, records: DataFrame, universe: DataFrame,
         consume_batch(spark, batch, batch_id, universe, out, params, lookback_minutes, block_rows)
 
     return _start(unique, run, checkpoint, trigger)
+
+
+def consume_by_arrival(spark: SparkSession, records: DataFrame, universe: DataFrame, out: str,
+                       params: ScoreParams = config.DEFAULT_PARAMS, parts: int = 4) -> None:
+    """Run the consumer over a landed table as if its records were arriving now.
+
+    The records land again under ``out`` in ``parts`` of about equal size, in order of their append
+    time, and each part is consumed as one micro-batch before the next one lands. So a record that
+    came late meets the features of earlier batches. Records without an append time come first.
+    A second run into the same folder lands all records again and adds none of them.
+    """
+    arrived = F.col("timestamp")
+    shares = [k / parts for k in range(1, parts)]
+    cuts = records.agg(F.percentile_approx(F.unix_micros(arrived), shares)).first()[0] or []
+    cuts = [F.timestamp_micros(F.lit(c)) for c in sorted(set(cuts))]
+    run = uuid.uuid4().hex
+    for k, (after, upto) in enumerate(zip([None, *cuts], [*cuts, None])):
+        part = records if upto is None else records.filter((arrived <= upto) | arrived.isNull())
+        if after is not None:
+            part = part.filter(arrived > after)
+        part.write.parquet(f"{out}/landed/{run}-{k}")
+        stream = read_landed(spark, f"{out}/landed/*", schemas.QUOTE_MESSAGES)
+        run_to_end(start_consumer(spark, stream, universe, out, f"{out}/_checkpoint", params,
+                                  trigger={"availableNow": True}))

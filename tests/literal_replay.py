@@ -41,10 +41,14 @@ def _owed(symbol, rows, since, now, mark):
     seen = [r for r in rows if r[0] <= now and (since is None or r[0] >= since)]
     if not seen or (seen[-1][0] != now if symbol is None else mark is not None and seen[-1][0] <= mark):
         return
+    yield from feature_rows(symbol, seen, lambda minute: minute == now if symbol is None else mark is None or minute > mark)
+
+
+def feature_rows(symbol, seen, is_new):
+    """The feature rows of a symbol's quotes (minute, ts, price) in order, for the minutes that are new."""
     returns = [None] + [b[2] / a[2] - 1 if a[2] else None for a, b in zip(seen, seen[1:])]
     for i, (minute, ts, _) in enumerate(seen):
-        is_new = minute == now if symbol is None else mark is None or minute > mark
-        if is_new and returns[i] is not None:
+        if returns[i] is not None and is_new(minute):
             short = [r for r in returns[max(i - 15, 0):i + 1] if r is not None]
             long = [r for r in returns[max(i - 60, 0):i + 1] if r is not None]
             spread = statistics.stdev(long) if len(long) > 1 else None

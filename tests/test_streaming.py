@@ -2,7 +2,10 @@
 
 import os
 import tempfile
+from collections import defaultdict
+from datetime import timedelta
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -17,11 +20,12 @@ from regimelens.operators.dimension import universe_dim
 from regimelens.sources import tables
 from regimelens.sources.streams import read_landed
 from regimelens.streaming.batches import latest_per_minute, read_batches, rows_of
-from regimelens.streaming.consumer import STORED_QUOTES, start_consumer
+from regimelens.streaming.consumer import STORED_QUOTES, consume_by_arrival, start_consumer
 from regimelens.streaming.quotes import run_to_end, start_provider_stream, start_quote_store
 from regimelens.streaming.scores import start_feed, start_regime_scores
 from tests import rowwise_decoders as R
 from tests.helpers import assert_same_rows
+from tests.literal_replay import COLUMNS, feature_rows
 
 DRAIN = {"availableNow": True}
 
@@ -151,3 +155,34 @@ def test_stateful_features_equal_batch_features_on_ordered_input(spark, odd):
     got = rows_of(read_batches(spark, f"{out}/features", schemas.FEATURES), schemas.FEATURES).toPandas()
     quotes = ing.quote_ingest(tables.quote_messages(spark, odd)).select("ts", "minute_ts", "symbol", "price")
     assert_same_rows(got, compute_features(quotes).toPandas())
+
+
+def test_late_quotes_and_features_over_several_batches_equal_a_plain_replay(spark, odd):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    uni = universe_dim(tables.assets(spark, odd))
+    for _ in range(2):  # the second run adds nothing
+        consume_by_arrival(spark, tables.quote_messages(spark, odd), uni, out)
+    quotes = read_batches(spark, f"{out}/quotes", STORED_QUOTES).toPandas()
+    assert_same_rows(quotes[STORED_QUOTES.names], ing.quote_ingest(tables.quote_messages(spark, odd)).toPandas())
+    assert quotes["batch_id"].nunique() == 4
+
+    late, features, newest, marks, stored = [], [], None, {}, defaultdict(list)
+    for _, batch in quotes.groupby("batch_id"):
+        for q in batch.itertuples():
+            if q.symbol in marks and q.minute_ts <= marks[q.symbol]:
+                late.append((q.topic, q.partition, q.offset, marks[q.symbol]))
+            stored[q.symbol].append((q.minute_ts, q.ts, q.price))
+        since = None if newest is None else newest - timedelta(minutes=65)
+        for symbol, rows in stored.items():
+            seen = sorted(r for r in rows if since is None or r[0] >= since)
+            mark = marks.get(symbol)
+            fresh = list(feature_rows(symbol, seen, lambda minute: mark is None or minute > mark))
+            features += fresh
+            for row in fresh:
+                marks[symbol] = max(marks.get(symbol, row[1]), row[1])
+        newest = max(marks.values())
+    key = ["topic", "partition", "offset", "feature_mark"]
+    assert late
+    assert_same_rows(spark.read.parquet(f"{out}/late_quotes").select(key).toPandas(), pd.DataFrame(late, columns=key))
+    got = rows_of(read_batches(spark, f"{out}/features", schemas.FEATURES), schemas.FEATURES).toPandas()
+    assert_same_rows(got, pd.DataFrame(features, columns=COLUMNS))
