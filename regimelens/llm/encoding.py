@@ -56,9 +56,10 @@ class Recent:
             if len(self._new) + len(missing) > self._size:
                 self._old, self._new = self._new, {}
                 missing = set(keys)
-            old = missing.intersection(self._old)
-            self._new.update((k, self._old[k]) for k in old)
-            fresh = list(missing - old)
+            # Unlike a difference, an intersection with a dict would walk through the whole dict.
+            fresh = missing.difference(self._old)
+            self._new.update((k, self._old[k]) for k in missing - fresh)
+            fresh = list(fresh)
             self._new.update(zip(fresh, self._compute(fresh)))
         return list(map(self._new.__getitem__, keys))
 

@@ -106,3 +106,13 @@ def test_empty_tables(no_documents):
     assert token_counts.section_token_counts(no_documents, path("byte_bpe_50k.json")).count() == 0
     assert packing.pack_documents(no_documents, path("byte_bpe_50k.json"), end_id=1).count() == 0
     assert token_files.read_back(token_files.write_token_files(no_documents, path("byte_bpe_50k.json"), 0)).count() == 0
+
+
+def test_recent_values_stay_right_past_their_limit():
+    from regimelens.llm.encoding import Recent
+
+    computed = []
+    recent = Recent(lambda keys: [computed.append(k) or k.upper() for k in keys], 3)
+    for keys in (["a", "b"], ["c", "d", "c"], ["a", "c", "e"], ["b", "a"]):
+        assert recent(keys) == [k.upper() for k in keys]
+    assert computed.count("a") == 1  # still held when it was needed again
