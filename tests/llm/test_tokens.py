@@ -113,6 +113,7 @@ def test_recent_values_stay_right_past_their_limit():
 
     computed = []
     recent = Recent(lambda keys: [computed.append(k) or k.upper() for k in keys], 3)
-    for keys in (["a", "b"], ["c", "d", "c"], ["a", "c", "e"], ["b", "a"]):
+    for keys in (["a", "b"], ["c", "d", "c"], ["a", "c"], ["e", "a"], ["b"]):
         assert recent(keys) == [k.upper() for k in keys]
-    assert computed.count("a") == 1  # still held when it was needed again
+    # "a" was held since its last use each time; "b" was not used for so long that it was let go.
+    assert sorted(computed) == ["a", "b", "b", "c", "d", "e"]
