@@ -152,5 +152,6 @@ def read_back(files: DataFrame) -> DataFrame:
                         for doc, start, ids in read_token_file(path)]
                 yield pd.DataFrame(rows, columns=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return files.select("path", "start").repartition("path").mapInPandas(
+    # The table of files is so small that Spark would read them all in one task.
+    return files.select("path", "start").repartition(max(files.count(), 1), "path").mapInPandas(
         read, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -177,7 +177,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 table = pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
                 yield table.astype({"refers_to": "Int64", "page_id": "Int64"})
 
-    return archives.select("path").repartition("path").mapInPandas(read, RECORD)
+    # The table of archives is so small that Spark would read them all in one task.
+    return archives.select("path").repartition(max(archives.count(), 1), "path").mapInPandas(read, RECORD)
 
 
 def _page(urn: str) -> int | None:
