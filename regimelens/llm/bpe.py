@@ -20,19 +20,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regimelens.llm.encoding import Recent, slices
+from regimelens.llm.encoding import Recent, byte_characters, slices
 
 MAX_WORDS = 400_000
 _NO_PAIR = 1 << 62
 
 
-def byte_characters() -> list[str]:
-    """The character that stands for each byte: itself where it prints, else the next one from 256 on."""
-    printed = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = iter(range(256, 512))
-    return [chr(b) if b in printed else chr(next(others)) for b in range(256)]
-
-
 class WordPieces:
     """Encoder and decoder for a tokenizer file with word ends, a split pattern and lower-cased text.
 

@@ -1,27 +1,33 @@
-"""Fast encoding with a byte-level BPE tokenizer file of the tokenizers library.
+"""Fast encoding with the vocabulary of a byte-level BPE tokenizer file.
 
-Byte-level tokenizers never join a character with white space after it, so a text can be cut
-there without changing its ids. Most of these chunks repeat: each is encoded once by the library
-and then looked up.
+The file is one of the tokenizers library. Its merges are in order of their ids, so tiktoken
+gives the same ids from the same vocabulary, at several times the speed.
 """
 
 from __future__ import annotations
 
 import functools
-import os
+import json
 import re
-from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-from tokenizers import Encoding, Tokenizer
+import tiktoken
+from tokenizers import Tokenizer
 
 # Unicode's white space, as the split pattern of these tokenizers sees it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CHUNK = re.compile(rf"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 _CUT = re.compile(rf"[^{SPACE}](?=[{SPACE}])")
 SLICE_CHARS = 1_000_000
-MAX_CHUNKS = 400_000
+# How byte-level tokenizers split a text into words before they merge.
+_WORDS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def byte_characters() -> list[str]:
+    """The character that stands for each byte: itself where it prints, else the next one from 256 on."""
+    printed = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = iter(range(256, 512))
+    return [chr(b) if b in printed else chr(next(others)) for b in range(256)]
 
 
 def slices(text: str, size: int = SLICE_CHARS) -> Iterator[str]:
@@ -33,15 +39,6 @@ def slices(text: str, size: int = SLICE_CHARS) -> Iterator[str]:
     yield text[at:] if at else text
 
 
-def load_tokenizer(path: str) -> Tokenizer:
-    """The tokenizer without truncation and padding, encoding on the calling thread."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
 class Recent:
     """Values by text, computed once while they are in use; at most about twice ``size`` are held."""
 
@@ -64,55 +61,48 @@ class Recent:
         return list(map(self._new.__getitem__, keys))
 
 
-class ChunkEncoder:
-    """Encodes texts chunk by chunk, to the ids as bytes or the end of each token within its chunk."""
-
-    def __init__(self, path: str, ends: bool = False):
-        self.tokenizer = load_tokenizer(path)
-        self._special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self._ends = ends
-        self._values = Recent(self._encode, MAX_CHUNKS)
-
-    def chunks(self, text: str) -> tuple[list[str], list]:
-        """The chunks of a text and the value of each."""
-        if any(s in text for s in self._special):
-            # The strings of special tokens may hold or touch white space anywhere: encode the text whole.
-            return [text], [self._value(self.tokenizer.encode(text, add_special_tokens=False))]
-        found = _CHUNK.findall(text)
-        return found, self._values(found)
-
-    def ids(self, text: str | None) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers; null counts as empty."""
-        return b"".join([b"".join(self.chunks(part)[1]) for part in slices(text or "")])
-
-    def _value(self, encoding: Encoding) -> bytes | np.ndarray:
-        if self._ends:
-            return np.array([end for _, end in encoding.offsets], np.int64)
-        return array("I", encoding.ids).tobytes()
-
-    def _encode(self, chunks: list[str]) -> Iterator[bytes | np.ndarray]:
-        """The value of each chunk; those of a space and a word are encoded in one call, others alone."""
-        plain = [len(c) > 1 and c[0] == " " and not c[1].isspace() for c in chunks]
-        joined = self.tokenizer.encode("".join(c for c, p in zip(chunks, plain) if p), add_special_tokens=False)
-        spans = np.array(joined.offsets, np.int64).reshape(-1, 2)
-        lengths = np.fromiter((len(c) for c, p in zip(chunks, plain) if p), np.int64)
-        starts = np.cumsum(lengths) - lengths
-        cuts = np.append(np.searchsorted(spans[:, 0], starts), len(spans)).tolist()
-        if self._ends:
-            values, width = spans[:, 1], 1
-        else:
-            values, width = array("I", joined.ids).tobytes(), 4
-        at = 0
-        for chunk, together in zip(chunks, plain):
-            if not together:
-                yield self._value(self.tokenizer.encode(chunk, add_special_tokens=False))
-                continue
-            value = values[width * cuts[at]:width * cuts[at + 1]]
-            yield value - starts[at] if self._ends else value
-            at += 1
+class TokenEncoder:
+    """Encodes texts whole; no special tokens are added, but those that a text spells out count as such."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as f:
+            config = json.load(f)
+        special = {t["content"]: t["id"] for t in config["added_tokens"]}
+        byte = {c: b for b, c in enumerate(byte_characters())}
+        ranks = {bytes(map(byte.__getitem__, t)): i for t, i in config["model"]["vocab"].items() if t not in special}
+        self._encoding = tiktoken.Encoding(path, pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=special)
+        self._library = functools.cache(lambda: Tokenizer.from_file(path))
+        self.size = self._encoding.n_vocab
+        self._lengths = np.zeros(self.size, np.int64)
+        for token, i in [*ranks.items(), *((t.encode(), i) for t, i in special.items())]:
+            self._lengths[i] = len(token)
+
+    def ids(self, text: str | None) -> np.ndarray:
+        """The ids of a text as unsigned 32-bit integers; null counts as empty."""
+        return np.concatenate([self._ids(part) for part in slices(text or "")])
+
+    def _ids(self, part: str) -> np.ndarray:
+        try:
+            return self._encoding.encode_to_numpy(part, allowed_special="all").astype("<u4", copy=False)
+        except ValueError:
+            # tiktoken can't split very long runs of white space; the tokenizers library can.
+            tokenizer = self._library()
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+            return np.array(tokenizer.encode(part, add_special_tokens=False).ids, "<u4")
+
+    def last_characters(self, text: str) -> Iterator[np.ndarray]:
+        """The position of the last character that each token has a byte of, slice by slice."""
+        base = 0
+        for part in slices(text):
+            codes = np.frombuffer(part.encode("utf-8"), np.uint8)
+            # Every byte but those that continue a character starts one.
+            character = np.cumsum((codes & 0xC0) != 0x80) - 1
+            yield base + character[np.cumsum(self._lengths[self._ids(part)]) - 1]
+            base += len(part)
 
 
 @functools.cache
-def chunk_encoder(path: str, ends: bool = False) -> ChunkEncoder:
-    """One encoder per process, so that tasks that follow one another share what it has encoded."""
-    return ChunkEncoder(path, ends)
+def token_encoder(path: str) -> TokenEncoder:
+    """One encoder per process, so that tasks that follow one another load the file once."""
+    return TokenEncoder(path)

@@ -9,16 +9,16 @@ result is a list of patterns with counts, and documents join it by their rank am
 from __future__ import annotations
 
 import zlib
-from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regimelens.llm.encoding import chunk_encoder
+from regimelens.llm.encoding import token_encoder
 from regimelens.session import run_folder
 
 SEQUENCE_TOKENS = 2048
@@ -66,16 +66,16 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, id_col: st
     spark = documents.sparkSession
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = chunk_encoder(tokenizer)
-        task, ranks, end = TaskContext.get().partitionId(), defaultdict(int), array("I", [end_id]).tobytes()
+        encoder = token_encoder(tokenizer)
+        task, ranks = TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
             rows = []
             for doc, text in zip(batch["id"], batch["text"]):
-                ids = memoryview(encoder.ids(text) + end)
-                total = len(ids) // 4
+                ids = np.append(encoder.ids(text), np.uint32(end_id))
+                total = len(ids)
                 for start in range(0, total, capacity):
                     length = min(capacity, total - start)
-                    rows.append((doc, start, length, zlib.crc32(ids[4 * start:4 * (start + length)]), total,
+                    rows.append((doc, start, length, zlib.crc32(ids[start:start + length]), total,
                                  task, ranks[length]))
                     ranks[length] += 1
             yield pd.DataFrame(rows, columns=["id", "start", "length", "ids_crc32", "doc_tokens", "task", "rank"])

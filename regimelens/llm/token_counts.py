@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regimelens.llm.encoding import ChunkEncoder, chunk_encoder, slices
+from regimelens.llm.encoding import token_encoder
 
 
 def line_starts(text: str) -> np.ndarray:
@@ -32,7 +32,7 @@ def section_token_counts(documents: DataFrame, tokenizer: str, id_col: str = "do
     tokens. Rows that repeat an id are counted each for itself.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = chunk_encoder(tokenizer, ends=True)
+        encoder = token_encoder(tokenizer)
         for batch in batches:
             ids, found = [], []
             for doc, text in zip(batch["id"], batch["text"]):
@@ -40,7 +40,7 @@ def section_token_counts(documents: DataFrame, tokenizer: str, id_col: str = "do
                 starts = sections(text)
                 lengths = np.diff(starts, append=len(text))
                 counts = np.zeros(len(starts), np.int64)
-                for last in _last_characters(encoder, text):
+                for last in encoder.last_characters(text):
                     counts += np.bincount(np.searchsorted(starts, last, "right") - 1, minlength=len(starts))
                 ids += [doc] * len(starts)
                 found.append(np.stack((np.arange(len(starts)), starts, lengths, counts), axis=1))
@@ -52,15 +52,3 @@ def section_token_counts(documents: DataFrame, tokenizer: str, id_col: str = "do
     kind = documents.schema[id_col].dataType.simpleString()
     return documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
         count, f"id {kind}, section long, start long, n_chars long, n_tokens long").withColumnRenamed("id", id_col)
-
-
-def _last_characters(encoder: ChunkEncoder, text: str) -> Iterator[np.ndarray]:
-    """The position of each token's last character, slice by slice."""
-    base = 0
-    for part in slices(text):
-        chunks, ends = encoder.chunks(part)
-        if chunks:
-            lengths = np.fromiter(map(len, chunks), np.int64, len(chunks))
-            starts = base + np.cumsum(lengths) - lengths
-            yield np.concatenate(ends) + np.repeat(starts, np.fromiter(map(len, ends), np.int64, len(ends))) - 1
-        base += len(part)

@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regimelens.llm.encoding import chunk_encoder
+from regimelens.llm.encoding import token_encoder
 from regimelens.llm.files import open_store
 from regimelens.session import run_folder
 
@@ -122,14 +122,14 @@ def write_token_files(documents: DataFrame, tokenizer: str, end_id: int, id_col:
     folder = run_folder(spark, "token_files")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = chunk_encoder(tokenizer)
-        width = 2 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
+        encoder = token_encoder(tokenizer)
+        width = 2 if max(encoder.size, end_id + 1) <= 1 << 16 else 4
         path, writer, first, total = f"{folder}/files/{uuid.uuid4().hex}.tokens", None, None, 0
         for batch in batches:
             for doc, text in zip(batch["id"], batch["text"]):
                 if writer is None:
                     writer, first = TokenFileWriter(path, width), doc
-                ids = np.append(np.frombuffer(encoder.ids(text), "<u4"), end_id)
+                ids = np.append(encoder.ids(text), np.uint32(end_id))
                 writer.add(doc, ids)
                 total += len(ids)
         if writer:

@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from regimelens.llm import bpe, packing, token_counts, token_files
+from regimelens.llm.encoding import TokenEncoder
 
 
 def path(name):
@@ -26,6 +27,12 @@ def crc(ids):
     return zlib.crc32(array("I", ids).tobytes())
 
 
+def test_very_long_runs_equal_the_library():
+    tokenizer, encoder = Tokenizer.from_file(path("byte_bpe_50k.json")), TokenEncoder(path("byte_bpe_50k.json"))
+    for text in (" " * 1_500_000 + "a", "\n" * 300_000, "ab" * 200_000, "a<|endoftext|> b"):
+        assert encoder.ids(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_bpe_equals_the_library(documents, texts):
     tokenizer = Tokenizer.from_file(path("word_bpe_49k.json"))
     for row in bpe.encode_and_decode(documents, path("word_bpe_49k.json")).collect():
