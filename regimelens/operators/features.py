@@ -8,12 +8,12 @@ ignored; repeated quotes all count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regimelens import config
 from regimelens.config import ScoreParams
-from regimelens.operators.series import rolling_returns, tick_return, with_previous
+from regimelens.operators.series import quote_order, rolling_returns, tick_return, with_previous
 
 FEATURE_COLUMNS = ["ts", "minute_ts", "symbol", "ret_1m", "vol_15m", "zret_60m"]
 
@@ -52,12 +52,19 @@ def rolling_zscores(quotes: DataFrame, n: int = 60, block_rows: int = config.DEF
 
 
 def compute_features(quotes: DataFrame, params: ScoreParams = config.DEFAULT_PARAMS,
-                     block_rows: int = config.DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Feature rows for every quote with a return, computed on ``quotes`` alone."""
-    q = usable_quotes(quotes).select("ts", "minute_ts", "symbol", "price")
+                     block_rows: int = config.DEFAULT_BLOCK_ROWS, owed: Column | None = None,
+                     ties: tuple[str, ...] = ()) -> DataFrame:
+    """Feature rows for every quote with a return, computed on ``quotes`` alone.
+
+    With ``owed``, only the quotes for which it is true get a row; the others still enter the windows.
+    ``ties`` names the columns that order quotes of equal time and price.
+    """
+    q = usable_quotes(quotes).select("ts", "minute_ts", "symbol", "price", *ties,
+                                     (F.lit(True) if owed is None else owed).alias("_owed"))
     return (
-        rolling_returns(q, vol_window=params.vol_window, z_window=params.z_window, block_rows=block_rows)
-        .filter(F.col("ret_1m").isNotNull())
+        rolling_returns(q, vol_window=params.vol_window, z_window=params.z_window, block_rows=block_rows,
+                        order=[*quote_order(), *map(F.col, ties)])
+        .filter(F.col("ret_1m").isNotNull() & F.col("_owed"))
         .select("ts", "minute_ts", "symbol", "ret_1m",
                 F.col("vol").alias("vol_15m"), F.col("z").alias("zret_60m"))
     )

@@ -76,6 +76,38 @@ def ordered_positions(df: DataFrame, order: list[Column], position_col: str = "p
     )
 
 
+def in_ranges(df: DataFrame, order: list[str]) -> DataFrame:
+    """The rows of ``df`` in ranges of ``order``, numbered in ``_range``.
+
+    The result must be persisted or written before it is used more than once: a second run would
+    sample other boundaries.
+    """
+    return df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+
+
+def greatest_before(ranged: DataFrame, earlier: DataFrame, key: str, order: list[str], value: str,
+                    out_col: str) -> DataFrame:
+    """For each row, the greatest ``value`` among the rows of its ``key`` before it in ``order`` (NULL without any).
+
+    ``ranged`` comes from ``in_ranges`` over the key and the order, so a frequent key is spread
+    over ranges. All rows of ``earlier`` come before it.
+    """
+    before = Window.partitionBy(key, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    within = ranged.withColumn("_in", F.max(value).over(before))
+    # One row per key and range; earlier rows count as a range before the first one.
+    per_range = (
+        ranged.select(key, "_range", value).unionByName(earlier.select(key, F.lit(-1).alias("_range"), value))
+        .groupBy(key, "_range").agg(F.max(value).alias("_greatest"))
+    )
+    ranges_before = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_range.select(key, "_range", F.max("_greatest").over(ranges_before).alias("_carried"))
+    return (
+        within.join(carried, [key, "_range"], "left")
+        .withColumn(out_col, F.greatest("_in", "_carried"))
+        .drop("_range", "_in", "_carried")
+    )
+
+
 def latest_before(df: DataFrame, time_col: str, flag: Column, out_col: str) -> DataFrame:
     """For each row (one per ``time_col`` value), the greatest earlier ``time_col`` whose row has ``flag``."""
     x = df.select(time_col, F.when(flag, F.col(time_col)).alias("_hit")).withColumn(

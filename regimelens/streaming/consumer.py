@@ -4,11 +4,12 @@ Each micro-batch
 
 1. decodes its records (each record id once, across batches) and stores the
    accepted quotes and the rejects;
-2. records the late quotes: those at or before their symbol's feature mark,
-   which get no feature row but stay in the quotes table and so enter the
-   windows of later quotes;
-3. runs an incremental feature step over the stored quotes and the features
-   of earlier batches, and appends the new feature rows;
+2. records the late quotes: those older than the newest minute of their
+   symbol among the quotes that arrived before them, in this batch or an
+   earlier one. They get no feature row but stay in the quotes table and so
+   enter the windows of later quotes;
+3. computes the features of its other quotes over the stored quotes of the
+   lookback, and appends them;
 4. rescores every minute that gained feature rows, from all of its rows;
 5. renders the feed line of every score it wrote.
 
@@ -24,7 +25,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from regimelens import config, schemas
 from regimelens.config import ScoreParams
@@ -32,6 +33,7 @@ from regimelens.operators import features as feat
 from regimelens.operators import ingest as ing
 from regimelens.operators import regime as reg
 from regimelens.operators import reports as rep
+from regimelens.operators.ordering import greatest_before, in_ranges
 from regimelens.sources.streams import read_landed
 from regimelens.streaming.batches import read_batches, rows_of, write_batch
 from regimelens.streaming.quotes import _start, run_to_end
@@ -41,6 +43,9 @@ STORED_QUOTES = StructType(
     [StructField("topic", StringType(), True), StructField("partition", IntegerType(), True),
      StructField("offset", LongType(), True)] + list(schemas.QUOTES.fields)
 )
+# With the greatest minute of the quote's symbol among the quotes that arrived before it.
+ARRIVED_QUOTES = StructType(list(STORED_QUOTES.fields) + [StructField("newest_minute_ts", TimestampType(), True)])
+ARRIVAL_ORDER = ["timestamp", "offset", "partition", "topic"]
 
 
 def consume_batch(spark: SparkSession, batch: DataFrame, batch_id: int, universe: DataFrame, out: str,
@@ -48,22 +53,24 @@ def consume_batch(spark: SparkSession, batch: DataFrame, batch_id: int, universe
                   block_rows: int = config.DEFAULT_BLOCK_ROWS) -> None:
     """Process one micro-batch of decoded records (one row per record id, with its reject reason)."""
     decoded = batch.persist()
-    write_batch(ing.accepted_quotes(decoded), f"{out}/quotes", batch_id)
+    accepted = decoded.filter(F.col("reason").isNull()).select("timestamp", *STORED_QUOTES.names)
+    ranged = in_ranges(accepted, ["symbol", *ARRIVAL_ORDER]).persist()
+    earlier = read_batches(spark, f"{out}/quotes", STORED_QUOTES, before=batch_id)
+    arrived = greatest_before(ranged, earlier, "symbol", ARRIVAL_ORDER, "minute_ts", "newest_minute_ts")
+    write_batch(rows_of(arrived, ARRIVED_QUOTES), f"{out}/quotes", batch_id)
     write_batch(ing.rejected_records(decoded), f"{out}/quote_rejects", batch_id)
+    ranged.unpersist()
     decoded.unpersist()
 
-    quotes = read_batches(spark, f"{out}/quotes", STORED_QUOTES, before=batch_id + 1)
-    arrived = quotes.filter(F.col("batch_id") == batch_id)
-    features = rows_of(read_batches(spark, f"{out}/features", schemas.FEATURES, before=batch_id), schemas.FEATURES)
+    quotes = read_batches(spark, f"{out}/quotes", ARRIVED_QUOTES, before=batch_id + 1)
+    new = F.col("batch_id") == batch_id
+    late = F.coalesce(F.col("minute_ts") < F.col("newest_minute_ts"), F.lit(False))
+    write_batch(rows_of(quotes.filter(new & late), ARRIVED_QUOTES), f"{out}/late_quotes", batch_id)
 
-    marks = features.filter(F.col("symbol").isNotNull()).groupBy("symbol").agg(
-        F.max("minute_ts").alias("feature_mark")
-    )
-    late = arrived.join(marks, "symbol", "inner").filter(F.col("minute_ts") <= F.col("feature_mark"))
-    write_batch(late.select(*STORED_QUOTES.names, "feature_mark"), f"{out}/late_quotes", batch_id)
-
-    new_rows = feat.features_incremental(rows_of(quotes, schemas.QUOTES), features, params, lookback_minutes,
-                                         block_rows)
+    features = read_batches(spark, f"{out}/features", schemas.FEATURES, before=batch_id)
+    lookback = params.lookback_minutes if lookback_minutes is None else lookback_minutes
+    new_rows = feat.compute_features(feat.lookback_quotes(quotes, features, lookback), params, block_rows,
+                                     owed=new & ~late, ties=("batch_id", "offset", "partition", "topic"))
     write_batch(new_rows, f"{out}/features", batch_id)
     added = read_batches(spark, f"{out}/features", schemas.FEATURES).filter(F.col("batch_id") == batch_id)
 
@@ -89,8 +96,8 @@ def consume_by_arrival(spark: SparkSession, records: DataFrame, universe: DataFr
     """Run the consumer over a landed table as if its records were arriving now.
 
     The records land again under ``out`` in ``parts`` of about equal size, in order of their append
-    time, and each part is consumed as one micro-batch before the next one lands. So a record that
-    came late meets the features of earlier batches. Records without an append time come first.
+    time, and each part is consumed as one micro-batch before the next one lands. Which quotes are
+    late doesn't depend on the number of parts. Records without an append time come first.
     A second run into the same folder lands all records again and adds none of them.
     """
     arrived = F.col("timestamp")

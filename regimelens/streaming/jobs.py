@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from regimelens import config, schemas
 from regimelens.config import ScoreParams
 from regimelens.plans.common import output_folder, prepare, universe
-from regimelens.sources import tables
 from regimelens.sources.streams import landed_files, read_landed
 from regimelens.streaming.batches import latest_per_minute, read_batches, rows_of
-from regimelens.streaming.consumer import STORED_QUOTES, consume_by_arrival, start_consumer
+from regimelens.streaming.consumer import ARRIVED_QUOTES, STORED_QUOTES, start_consumer
 from regimelens.streaming.quotes import run_to_end, start_provider_stream, start_quote_store
 from regimelens.streaming.scores import start_feed, start_regime_scores
 from regimelens.streaming.state import start_minute_close, start_rolling_features
@@ -80,15 +79,17 @@ def quote_stream_consumer(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def stream_late_quotes(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        params: ScoreParams = config.DEFAULT_PARAMS) -> DataFrame:
-    """Replay the landed quote records in order of arrival; return the quotes that came after their symbol's feature mark.
+    """Run the live consumer over the landed quote records; return the quotes that came after a later minute of their symbol.
 
     Late quotes get no feature row of their own but stay in the quotes table, where the windows of
     later quotes take them in.
     """
     prepare(spark)
     out = output_folder(spark, "stream_late_quotes", out_dir)
-    consume_by_arrival(spark, tables.quote_messages(spark, data_dir), universe(spark, data_dir), out, params)
-    return spark.read.parquet(f"{out}/late_quotes")
+    q = start_consumer(spark, _landed(spark, data_dir, "quote_messages"), universe(spark, data_dir), out,
+                       f"{out}/_checkpoint", params, trigger=DRAIN)
+    run_to_end(q)
+    return rows_of(read_batches(spark, f"{out}/late_quotes", ARRIVED_QUOTES), ARRIVED_QUOTES)
 
 
 def stream_rolling_features(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -21,6 +21,7 @@ from regimelens.sources import tables
 from regimelens.sources.streams import read_landed
 from regimelens.streaming.batches import latest_per_minute, read_batches, rows_of
 from regimelens.streaming.consumer import STORED_QUOTES, consume_by_arrival, start_consumer
+from regimelens.streaming.jobs import stream_late_quotes
 from regimelens.streaming.quotes import run_to_end, start_provider_stream, start_quote_store
 from regimelens.streaming.scores import start_feed, start_regime_scores
 from tests import rowwise_decoders as R
@@ -157,7 +158,7 @@ def test_stateful_features_equal_batch_features_on_ordered_input(spark, odd):
     assert_same_rows(got, compute_features(quotes).toPandas())
 
 
-def test_late_quotes_and_features_over_several_batches_equal_a_plain_replay(spark, odd):
+def test_late_quotes_and_features_equal_a_plain_replay_however_the_stream_is_cut(spark, odd):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     uni = universe_dim(tables.assets(spark, odd))
     for _ in range(2):  # the second run adds nothing
@@ -166,23 +167,32 @@ def test_late_quotes_and_features_over_several_batches_equal_a_plain_replay(spar
     assert_same_rows(quotes[STORED_QUOTES.names], ing.quote_ingest(tables.quote_messages(spark, odd)).toPandas())
     assert quotes["batch_id"].nunique() == 4
 
-    late, features, newest, marks, stored = [], [], None, {}, defaultdict(list)
-    for _, batch in quotes.groupby("batch_id"):
+    # Which quotes are late is found record by record, without regard to batches.
+    key = ["topic", "partition", "offset"]
+    appended = pq.read_table(tables.table_path(odd, "quote_messages")).to_pandas()[[*key, "timestamp"]].drop_duplicates()
+    late, newest_minute = {}, {}
+    for q in quotes.merge(appended, on=key).sort_values(["timestamp", "offset", "partition", "topic"]).itertuples():
+        newest = newest_minute.setdefault(q.symbol, q.minute_ts)
+        if q.minute_ts < newest:
+            late[q.topic, q.partition, q.offset] = newest
+        newest_minute[q.symbol] = max(newest, q.minute_ts)
+    assert len(late) > 40
+    expected = pd.DataFrame([(*k, m) for k, m in late.items()], columns=[*key, "newest_minute_ts"])
+    assert_same_rows(spark.read.parquet(f"{out}/late_quotes").toPandas(), expected)
+    assert_same_rows(stream_late_quotes(spark, odd).toPandas(), expected)  # all records in one batch
+
+    features, newest, stored = [], None, defaultdict(list)
+    for batch_id, batch in quotes.groupby("batch_id"):
         for q in batch.itertuples():
-            if q.symbol in marks and q.minute_ts <= marks[q.symbol]:
-                late.append((q.topic, q.partition, q.offset, marks[q.symbol]))
-            stored[q.symbol].append((q.minute_ts, q.ts, q.price))
+            stored[q.symbol].append((q.minute_ts, q.ts, q.price, batch_id, q.offset, q.partition, q.topic))
         since = None if newest is None else newest - timedelta(minutes=65)
         for symbol, rows in stored.items():
-            seen = sorted(r for r in rows if since is None or r[0] >= since)
-            mark = marks.get(symbol)
-            fresh = list(feature_rows(symbol, seen, lambda minute: mark is None or minute > mark))
-            features += fresh
-            for row in fresh:
-                marks[symbol] = max(marks.get(symbol, row[1]), row[1])
-        newest = max(marks.values())
-    key = ["topic", "partition", "offset", "feature_mark"]
-    assert late
-    assert_same_rows(spark.read.parquet(f"{out}/late_quotes").select(key).toPandas(), pd.DataFrame(late, columns=key))
+            seen = []
+            for minute, ts, price, arrived, offset, partition, topic in sorted(rows):
+                if since is None or minute >= since:
+                    is_owed = arrived == batch_id and (topic, partition, offset) not in late
+                    seen.append((minute, (ts, is_owed), price))
+            features += [(ts, *row) for (ts, is_owed), *row in feature_rows(symbol, seen, lambda _: True) if is_owed]
+        newest = max(row[1] for row in features)
     got = rows_of(read_batches(spark, f"{out}/features", schemas.FEATURES), schemas.FEATURES).toPandas()
     assert_same_rows(got, pd.DataFrame(features, columns=COLUMNS))
