@@ -11,8 +11,8 @@ from regimelens.llm import exact_dedup, jaccard_join, language, packing, toxicit
 from regimelens.operators.dimension import bounded_broadcast
 from regimelens.session import run_folder
 
-# A text whose language is less certain than this is no running text of any known language.
-LEAST_LANGUAGE_SCORE = 0.5
+# A text that fits its best language less than this (in nats per n-gram) is no text of any known language.
+LEAST_LANGUAGE_FIT = -1.6
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -24,8 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose text is in a language that the corpus labels."""
     identify = language.language_identifier(spark, language.language_model(docs))
-    # A text of unknown language has score 0.
-    return docs.filter(identify("text")["score"] >= LEAST_LANGUAGE_SCORE)
+    return docs.filter(identify("text")["fit"] >= LEAST_LANGUAGE_FIT)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

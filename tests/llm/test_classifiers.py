@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from regimelens.llm import language, queries, toxicity
 
 
@@ -19,6 +20,28 @@ def test_language_of_held_out_documents(spark, sf001):
     assert (known["lang_pred"] == known["lang"]).mean() > 0.98
 
 
+def test_texts_in_unlearned_languages_are_dropped(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    # Made-up texts: four languages that the table doesn't label, random letters, and two short texts in English.
+    others = [
+        "Сегодня утром мы пошли на рынок и купили хлеб, сыр и яблоки.",
+        "Σήμερα το πρωί πήγαμε στην αγορά και αγοράσαμε ψωμί και τυρί.",
+        "今天早上我们去市场买了面包、奶酪和苹果。",
+        "Dziś rano poszliśmy na targ i kupiliśmy świeży chleb, żółty ser oraz jabłka.",
+        "xqzj vkwpt hgfrd mnbvcx qwrtp zlkjh sdfgx cvbnq wpqzk jhtrv",
+        "A.", "The cat.",
+    ]
+    added = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(others)], docs.schema)
+    kept = corpus_pipeline.drop_unknown_language(spark, docs.unionByName(added), sf001).toPandas()["doc_id"]
+    assert set(kept[kept < 0]) == {-6, -7}
+    assert (kept >= 0).sum() >= 0.995 * docs.count()
+    # A language that is only left unlabelled is dropped too.
+    unlabelled = docs.withColumn("lang", F.expr("nullif(lang, 'de')"))
+    kept = corpus_pipeline.drop_unknown_language(spark, unlabelled, sf001).select("doc_id")
+    german = docs.filter("lang = 'de'")
+    assert german.join(kept, "doc_id").count() <= 0.1 * german.count()
+
+
 def test_texts_without_letters_and_without_models(spark, documents):
     identify = language.language_identifier(spark, language.language_model(documents))
     found = {r.doc_id: r.found for r in documents.select("doc_id", identify("text").alias("found")).collect()}
