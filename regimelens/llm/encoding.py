@@ -30,10 +30,13 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in printed else chr(next(others)) for b in range(256)]
 
 
-def slices(text: str, size: int = SLICE_CHARS) -> Iterator[str]:
-    """The text in slices of about ``size`` characters, cut only between a character and white space."""
+def slices(text: str, size: int = SLICE_CHARS, cut: re.Pattern = _CUT) -> Iterator[str]:
+    """The text in slices of about ``size`` characters, cut only after a match of ``cut``.
+
+    By default that is between a character and white space.
+    """
     at = 0
-    while len(text) - at > size and (found := _CUT.search(text, at + size)):
+    while len(text) - at > size and (found := cut.search(text, at + size)):
         yield text[at:found.end()]
         at = found.end()
     yield text[at:] if at else text

@@ -8,6 +8,7 @@ fewer words has one shingle of all of them, and one without words has none.
 from __future__ import annotations
 
 import functools
+import re
 
 import numpy as np
 
@@ -17,6 +18,8 @@ _BASE = 0xD1342543DE82EF95
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.uint64) + np.uint64(1)
+# The last character of a word. Other white space than this is part of words, so texts aren't cut there.
+_WORD_END = re.compile(r"[^\t-\r ](?=[\t-\r ])")
 _WORD = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 
 
@@ -35,7 +38,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 def word_hashes(text: str) -> np.ndarray:
     """A 64-bit hash of each word: a polynomial in its bytes, from running sums over the text."""
     found = []
-    for part in slices(text):
+    for part in slices(text, cut=_WORD_END):
         codes = np.frombuffer(part.encode("utf-8", "surrogatepass"), np.uint8)
         edges = np.flatnonzero(np.diff(_WORD[codes], prepend=False, append=False))
         starts, ends = edges[::2], edges[1::2]

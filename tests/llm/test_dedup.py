@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from regimelens.llm import exact_dedup, jaccard_join, vector_dedup
 from regimelens.llm.components import connected_components
+from regimelens.llm.encoding import SLICE_CHARS
+from regimelens.llm.shingles import word_hashes
 
 
 def components(nodes, links):
@@ -42,6 +44,15 @@ def test_components_of_chains_and_stars(spark):
     assert got == {n: c for n, c in components(nodes, real).items()}
 
 
+def test_words_of_very_long_texts_keep_their_odd_spaces():
+    for space in "\x85\xa0\u3000":
+        word = f"one{space}word"
+        text = "a " * (SLICE_CHARS // 2) + f"{word} end"
+        words = word_hashes(text)
+        assert len(words) == SLICE_CHARS // 2 + 2
+        assert words[-2:].tolist() == word_hashes(f"{word} end").tolist()
+
+
 def test_similar_documents(spark):
     rng = random.Random(4)
     base = [[f"w{rng.randrange(5000)}" for _ in range(n)] for n in (6, 30, 80, 200)]
