@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regimelens.llm import bpe, exact_dedup, jaccard_join, language, packing, token_counts, token_files, toxicity, vector_dedup, warc
+from regimelens.llm import (
+    bpe,
+    exact_dedup,
+    jaccard_join,
+    language,
+    packing,
+    sentence_pieces,
+    token_counts,
+    token_files,
+    toxicity,
+    vector_dedup,
+    warc,
+)
 from regimelens.llm.samples import held_out
 
 
@@ -77,3 +89,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of vectors of one label whose cosine is at least 0.93."""
     return vector_dedup.similar_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text they decode to."""
+    model = _tokenizer("piece_bpe_32k.model")
+    encoded = sentence_pieces.encode_pieces(_table(spark, data_dir, "documents"), model)
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(sentence_pieces.piece_decoder(model)("ids"), 256).alias("decoded_sha256"))
