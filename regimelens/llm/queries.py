@@ -93,9 +93,9 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text they decode to."""
-    model = _tokenizer("piece_bpe_32k.model")
-    encoded = sentence_pieces.encode_pieces(_table(spark, data_dir, "documents"), model)
+    encoded = sentence_pieces.encode_pieces(
+        _table(spark, data_dir, "documents"), _tokenizer("piece_bpe_32k.model"), decoded=True)
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(sentence_pieces.piece_decoder(model)("ids"), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))

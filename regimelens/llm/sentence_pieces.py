@@ -21,7 +21,9 @@ from sentencepiece import SentencePieceProcessor
 from regimelens.llm.encoding import Recent
 
 MARK = "▁"
-MAX_WORDS = 400_000
+MAX_WORDS = 150_000
+# So many texts are held in encoded form at once.
+SLICE_ROWS = 500
 # Longer words are rare, so they are segmented each time instead of filling the table.
 MAX_WORD_CHARS = 64
 
@@ -91,20 +93,25 @@ def piece_table(path: str) -> PieceTable:
     return PieceTable(path)
 
 
-def encode_pieces(documents: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_pieces(documents: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text",
+                  decoded: bool = False) -> DataFrame:
     """Per document: its id and ``ids``, those of its whole text and the end id.
 
+    With ``decoded``, a column of that name has the text that the ids decode to, from the same pass.
     A null or empty text has the end id alone. Rows that repeat an id are encoded each; other
     columns are left out.
     """
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = piece_table(model)
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "ids": [table.encode(t) for t in batch["text"]]})
+            for at in range(0, len(batch), SLICE_ROWS):
+                part = batch.iloc[at:at + SLICE_ROWS]
+                out = pd.DataFrame({"id": part["id"], "ids": [table.encode(t) for t in part["text"]]}, part.index)
+                yield out.assign(decoded=[table.decode(ids) for ids in out["ids"]]) if decoded else out
 
-    kind = documents.schema[id_col].dataType.simpleString()
+    kind = f"id {documents.schema[id_col].dataType.simpleString()}, ids array<int>" + ", decoded string" * decoded
     return documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
-        encode, f"id {kind}, ids array<int>").withColumnRenamed("id", id_col)
+        encode, kind).withColumnRenamed("id", id_col)
 
 
 def piece_decoder(model: str) -> Callable[[Column | str], Column]:

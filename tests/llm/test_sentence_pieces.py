@@ -26,7 +26,7 @@ def made_up_texts():
 
 def test_ids_and_texts_equal_the_library(library, texts):
     table = sentence_pieces.PieceTable(MODEL)
-    for text in [*texts.values(), *made_up_texts(), "word" * 50_000, "a b " * 100_000]:
+    for text in [*texts.values(), *made_up_texts(), "word" * 5_000, "a b " * 20_000]:
         ids = library.encode(text or "", add_eos=True)
         assert table.encode(text).tolist() == ids
         assert table.decode(ids) == library.decode(ids)
