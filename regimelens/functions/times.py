@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Date and time with optional fraction and an optional Z or +-HH:MM offset.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 
 # Rendering patterns: with a UTC offset, and without one.
 ISO_UTC_OFFSET = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"

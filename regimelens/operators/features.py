@@ -103,12 +103,19 @@ def at_minute(df: DataFrame, micros: int | None, col: str = "minute_ts") -> Data
     return df.filter(F.col(col) == F.timestamp_micros(F.lit(micros)))
 
 
+def lookback_start(features: DataFrame, lookback_minutes: int) -> int | None:
+    """Where an incremental run starts to read quotes: the lookback before the newest feature minute.
+
+    Epoch microseconds; None without features, when all quotes are read.
+    """
+    mark = newest_minute_micros(features)
+    return None if mark is None else mark - lookback_minutes * 60_000_000
+
+
 def lookback_quotes(quotes: DataFrame, features: DataFrame, lookback_minutes: int) -> DataFrame:
     """Quotes at or after the newest feature minute minus the lookback; all when no features."""
-    mark = newest_minute_micros(features)
-    if mark is None:
-        return quotes
-    return at_or_after(quotes, mark - lookback_minutes * 60_000_000)
+    start = lookback_start(features, lookback_minutes)
+    return quotes if start is None else at_or_after(quotes, start)
 
 
 def unfeatured_quotes(quotes: DataFrame, features: DataFrame) -> DataFrame:
@@ -133,14 +140,10 @@ def after_symbol_marks(rows: DataFrame, features: DataFrame) -> DataFrame:
     )
 
 
-def features_incremental(quotes: DataFrame, features: DataFrame, params: ScoreParams = config.DEFAULT_PARAMS,
-                         lookback_minutes: int | None = None,
+def features_incremental(candidates: DataFrame, features: DataFrame, params: ScoreParams = config.DEFAULT_PARAMS,
                          block_rows: int = config.DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Feature rows an incremental run owes: computed on the lookback, newer than each mark."""
-    lookback = params.lookback_minutes if lookback_minutes is None else lookback_minutes
-    candidates = lookback_quotes(quotes, features, lookback)
-    fresh = compute_features(candidates, params, block_rows)
-    return after_symbol_marks(fresh, features)
+    """Feature rows an incremental run owes: computed on the quotes of the lookback, newer than each mark."""
+    return after_symbol_marks(compute_features(candidates, params, block_rows), features)
 
 
 def latest_feature_snapshot(features: DataFrame) -> DataFrame:

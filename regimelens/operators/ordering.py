@@ -30,16 +30,18 @@ def next_distinct(times: DataFrame, col: str, next_col: str) -> DataFrame:
     )
 
 
-def running_product(df: DataFrame, time_col: str, factors: dict[str, Column]) -> DataFrame:
+def running_product(df: DataFrame, time_col: str, factors: dict[str, Column], keep: list[str] | None = None) -> DataFrame:
     """Running product of each factor in ``time_col`` order, one row per input row.
 
     ``df`` must hold one row per ``time_col`` value. Each output column is the
     product of its factor over all rows up to and including the current one.
+    Columns named in ``keep`` stay.
     """
+    keep = keep or []
     blk = F.date_trunc(BLOCK_UNIT, F.col(time_col))
-    x = df.select(time_col, *[f.alias(f"_f_{name}") for name, f in factors.items()]).withColumn("_blk", blk)
+    x = df.select(time_col, *keep, *[f.alias(f"_f_{name}") for name, f in factors.items()]).withColumn("_blk", blk)
     upto = Window.partitionBy("_blk").orderBy(time_col).rowsBetween(Window.unboundedPreceding, 0)
-    within = x.select(time_col, "_blk", *[F.product(f"_f_{n}").over(upto).alias(f"_in_{n}") for n in factors])
+    within = x.select(time_col, "_blk", *keep, *[F.product(f"_f_{n}").over(upto).alias(f"_in_{n}") for n in factors])
     # A block's product is its last running value; taking it from the windowed rows computes the input once.
     per_block = within.groupBy("_blk").agg(
         *[F.max_by(F.col(f"_in_{n}"), F.col(time_col)).alias(f"_b_{n}") for n in factors]
@@ -49,7 +51,7 @@ def running_product(df: DataFrame, time_col: str, factors: dict[str, Column]) ->
         "_blk", *[F.coalesce(F.product(f"_b_{n}").over(before), F.lit(1.0)).alias(f"_c_{n}") for n in factors]
     )
     return within.join(F.broadcast(carried), "_blk", "inner").select(
-        time_col, *[(F.col(f"_c_{n}") * F.col(f"_in_{n}")).alias(n) for n in factors]
+        time_col, *keep, *[(F.col(f"_c_{n}") * F.col(f"_in_{n}")).alias(n) for n in factors]
     )
 
 
@@ -150,3 +152,23 @@ def previous_value(df: DataFrame, time_col: str, value_col: str, out_col: str) -
         .withColumn(out_col, F.when(first_in_block, F.col("_prev_blk")).otherwise(F.col("_prev_in")))
         .drop("_blk", "_prev_in", "_prev_blk")
     )
+
+
+def value_before(df: DataFrame, series: DataFrame, time_col: str, value_col: str, out_col: str) -> DataFrame:
+    """For each row of ``df``, ``value_col`` at the greatest time of ``series`` strictly before it (NULL without any).
+
+    Both hold one row per ``time_col`` value, and the values of ``series`` aren't null. The two are merged day
+    by day; each day takes over the last value of the days before it.
+    """
+    own = df.withColumn("_own", F.lit(True))
+    merged = own.join(series.select(time_col, F.col(value_col).alias("_value")), time_col, "full").withColumn(
+        "_blk", F.date_trunc(BLOCK_UNIT, F.col(time_col)))
+    before = Window.partitionBy("_blk").orderBy(time_col).rowsBetween(Window.unboundedPreceding, -1)
+    within = merged.withColumn("_in", F.last("_value", ignorenulls=True).over(before))
+    lasts = merged.filter(F.col("_value").isNotNull()).groupBy("_blk").agg(
+        F.max_by("_value", F.col(time_col)).alias("_last"))
+    days = merged.select("_blk").distinct().join(lasts, "_blk", "left")
+    earlier = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select("_blk", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
+    return within.filter("_own").join(F.broadcast(carried), "_blk").select(
+        *df.columns, F.coalesce("_in", "_carried").alias(out_col))

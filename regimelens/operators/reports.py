@@ -60,11 +60,6 @@ def quotes_since(quotes: DataFrame, first_micros: int | None) -> DataFrame:
     return at_or_after(quotes, first_micros)
 
 
-def quotes_since_first_regime(quotes: DataFrame, regime: DataFrame) -> DataFrame:
-    """Stored quotes from the earliest scored minute onward; none without scores."""
-    return quotes_since(quotes, oldest_minute_micros(regime))
-
-
 def report_returns_from(quotes: DataFrame) -> DataFrame:
     """Per-symbol returns recomputed on ``quotes`` alone (NaN prices ignored)."""
     q = usable_quotes(quotes).select("ts", "minute_ts", "symbol", "price")

@@ -97,6 +97,7 @@ def rolling_returns(
     symbol_col: str = "symbol",
     minute_lags: tuple[int, ...] = (),
     keep_positions: bool = False,
+    z_windows: tuple[int, ...] = (),
 ) -> DataFrame:
     """Add ``ret_1m`` and, when their windows are given, ``vol`` and ``z``.
 
@@ -109,10 +110,11 @@ def rolling_returns(
 
     ``minute_lags`` adds ``minute_lag_k``, the minute of the quote ``k``
     places earlier in the series; ``keep_positions`` keeps the series key and
-    position columns.
+    position columns. ``z_windows`` adds ``z_n`` for each of its windows, all from
+    the same positions.
     """
     order = order or quote_order()
-    windows = [w for w in (vol_window, z_window) if w is not None]
+    windows = [w for w in (vol_window, z_window, *z_windows) if w is not None]
     reach = max([(max(windows) + 1) if windows else 1, *minute_lags])
     slice_col = F.date_trunc(SLICE_UNIT, F.col("minute_ts"))
     x = with_positions(quotes, order, series_key(F.col(symbol_col)), slice_col)
@@ -121,10 +123,11 @@ def rolling_returns(
     x = x.withColumn("ret_1m", F.try_divide(F.col("price"), prev) - F.lit(1.0))
     if vol_window is not None:
         x = x.withColumn("vol", F.stddev_samp("ret_1m").over(series_window(vol_window)))
-    if z_window is not None:
-        zf = series_window(z_window)
+    scored = {"z": z_window} if z_window is not None else {}
+    for name, n in (scored | {f"z_{n}": n for n in z_windows}).items():
+        zf = series_window(n)
         x = x.withColumn(
-            "z",
+            name,
             F.try_divide(F.col("ret_1m") - F.avg("ret_1m").over(zf), F.stddev_samp("ret_1m").over(zf)),
         )
     for k in minute_lags:

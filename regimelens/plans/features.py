@@ -145,8 +145,8 @@ def latest_feature_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookback_quotes(spark: SparkSession, data_dir: str, lookback_minutes: int = 65) -> DataFrame:
     """Stored quotes an incremental run reads: within the lookback before the newest feature minute."""
     prepare(spark)
-    return feat.lookback_quotes(tables.stored_quotes(spark, data_dir), tables.stored_features(spark, data_dir),
-                                lookback_minutes)
+    start = feat.lookback_start(tables.stored_features(spark, data_dir), lookback_minutes)
+    return tables.stored_quotes(spark, data_dir, start)
 
 
 def unfeatured_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,8 +175,9 @@ def owed_features(spark: SparkSession, data_dir: str, out: str, params: ScorePar
     Rows without a symbol have no mark in the stored features; they are owed until an earlier
     run under ``out`` has appended their minute.
     """
-    rows = feat.features_incremental(tables.stored_quotes(spark, data_dir), feature_table(spark, data_dir, out), params,
-                                     lookback_minutes, block_rows)
+    stored = feature_table(spark, data_dir, out)
+    start = feat.lookback_start(stored, params.lookback_minutes if lookback_minutes is None else lookback_minutes)
+    rows = feat.features_incremental(tables.stored_quotes(spark, data_dir, start), stored, params, block_rows)
     done = feat.newest_minute_micros(appended_features(spark, out).filter(F.col("symbol").isNull()))
     if done is None:
         return rows
@@ -189,13 +190,14 @@ def append_batch(spark: SparkSession, rows: DataFrame, out: str) -> DataFrame:
                             mode="overwrite")
 
 
-def feature_table(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    """The features table: stored features plus every batch appended under ``out``."""
-    return tables.stored_features(spark, data_dir).unionByName(appended_features(spark, out))
+def feature_table(spark: SparkSession, data_dir: str, out: str, first: int | None = None,
+                  last: int | None = None) -> DataFrame:
+    """The features table: stored features plus every batch appended under ``out``, or its minutes in a range."""
+    return tables.stored_features(spark, data_dir, first, last).unionByName(appended_features(spark, out, first, last))
 
 
-def appended_features(spark: SparkSession, out: str) -> DataFrame:
-    return tables.read_parquet(spark, f"{out}/feature_batches/*", schemas.FEATURES)
+def appended_features(spark: SparkSession, out: str, first: int | None = None, last: int | None = None) -> DataFrame:
+    return tables.read_parquet(spark, f"{out}/feature_batches/*", schemas.FEATURES, first, last)
 
 
 def features_incremental_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -152,10 +152,10 @@ def regime_incremental(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     prepare(spark)
     out = output_folder(spark, "regime_incremental", out_dir)
-    before = feature_table(spark, data_dir, out)
     added = append_batch(spark, owed_features(spark, data_dir, out, params, lookback_minutes, block_rows), out)
-    touched = added.select("minute_ts").distinct()
-    rows = before.join(touched, "minute_ts", "left_semi").unionByName(added)
+    # The new rows lie close together in time, so few of the stored ones are read.
+    rows = feature_table(spark, data_dir, out, *feat.minute_bounds_micros(added)).join(
+        added.select("minute_ts").distinct(), "minute_ts", "left_semi")
     return write_scores(spark, rows, universe(spark, data_dir), out, params)
 
 

@@ -199,28 +199,25 @@ def latest_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 def quotes_since_first_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored quotes from the first scored minute onward."""
     prepare(spark)
-    return rep.quotes_since_first_regime(tables.stored_quotes(spark, data_dir), tables.stored_regime(spark, data_dir))
+    first = feat.oldest_minute_micros(tables.stored_regime(spark, data_dir))
+    return rep.quotes_since(tables.stored_quotes(spark, data_dir, first), first)
 
 
 def report_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-symbol returns recomputed on the quotes since the first scored minute."""
-    prepare(spark)
-    since = rep.quotes_since_first_regime(tables.stored_quotes(spark, data_dir), tables.stored_regime(spark, data_dir))
-    return rep.report_returns_from(since)
+    return rep.report_returns_from(quotes_since_first_regime(spark, data_dir))
 
 
 def bucket_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per minute, the mean report return of the risk-on, risk-off and fx buckets."""
-    prepare(spark)
-    since = rep.quotes_since_first_regime(tables.stored_quotes(spark, data_dir), tables.stored_regime(spark, data_dir))
-    return rep.bucket_returns(rep.report_returns_from(since), universe(spark, data_dir))
+    return rep.bucket_returns(report_returns(spark, data_dir), universe(spark, data_dir))
 
 
 def cumulative_bucket_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bucket returns compounded from the first scored minute."""
     prepare(spark)
     first = feat.oldest_minute_micros(tables.stored_regime(spark, data_dir))
-    return rep.cumulative_since(tables.stored_quotes(spark, data_dir), universe(spark, data_dir), first)
+    return rep.cumulative_since(tables.stored_quotes(spark, data_dir, first), universe(spark, data_dir), first)
 
 
 def regime_dashboard(spark: SparkSession, data_dir: str, as_of_micros: int | None = None,
@@ -235,7 +232,7 @@ def _dashboard(spark: SparkSession, data_dir: str, scores: DataFrame, as_of_micr
                range_minutes: int) -> DataFrame:
     first, last = feat.minute_bounds_micros(scores)
     as_of = last if as_of_micros is None else as_of_micros
-    cum = rep.cumulative_since(tables.stored_quotes(spark, data_dir), universe(spark, data_dir), first)
+    cum = rep.cumulative_since(tables.stored_quotes(spark, data_dir, first), universe(spark, data_dir), first)
     return rep.dashboard(scores, cum, as_of if first is not None else None, range_minutes)
 
 

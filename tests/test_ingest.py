@@ -64,6 +64,7 @@ def test_each_reject_reason_is_reachable(spark):
         b'{"ts": "2025-03-03T00:01:00Z", "minute_ts": "2025-03-03T00:01:00Z", "symbol": "A", "price": "NaN"}',
         b'{"ts": "2025-03-03T00:01:00Z", "minute_ts": "2025-03-03T00:01:00Z", "symbol": "A", "price": true}',
         b'{"ts": "2025-03-03 00:01:00", "minute_ts": "2025-03-03T00:01:00Z", "symbol": "A", "price": 1}',
+        b'{"ts": "2025-03-03T00:01:00Z\\n", "minute_ts": "2025-03-03T00:01:00Z", "symbol": "A", "price": 1}',
         b'{"ts": "2025-03-03T02:01:00.5+02:00", "minute_ts": "2025-03-03T02:01:00+02:00", "symbol": "a",'
         b' "price": " 1.5e0 ", "raw": "x"}',
     ]
@@ -73,7 +74,7 @@ def test_each_reject_reason_is_reachable(spark):
     dec = {r.offset: r for r in ing.decode_records(df).collect()}
     reasons = [dec[i].reason for i in range(len(values))]
     assert reasons == ["null_value", "bad_json", "bad_json", "bad_json", "missing_key", "null_field",
-                       "bad_symbol", "bad_price", "bad_price", "bad_time", None]
+                       "bad_symbol", "bad_price", "bad_price", "bad_time", "bad_time", None]
     good = dec[len(values) - 1]
     assert good.symbol == "a" and good.price == 1.5
     assert _micros(good.ts) == _micros("2025-03-03T00:01:00.5") and _micros(good.minute_ts) == _micros(
