@@ -19,6 +19,7 @@ from regimelens.operators import ingest as ing
 from regimelens.operators import regime as reg
 from regimelens.operators import repair
 from regimelens.plans.common import output_folder, prepare, universe
+from regimelens.plans.ingest import decoded_records
 from regimelens.plans.regime import REGIME_HISTORY_SQL
 from regimelens.sources import dated, tables
 from regimelens.sources.sinks import write_and_reload
@@ -97,13 +98,12 @@ def quote_recovery(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     prepare(spark)
     out = output_folder(spark, "quote_recovery", out_dir)
-    run = uuid.uuid4().hex
-    ing.accepted_quotes(ing.decoded_distinct(tables.quote_messages(spark, data_dir))).write.parquet(f"{out}/accepted/{run}")
-    accepted = spark.read.parquet(f"{out}/accepted/{run}")
+    accepted = ing.accepted_quotes(decoded_records(spark, tables.quote_messages(spark, data_dir), out))
     quotes = quote_table(spark, data_dir, out, *feat.minute_bounds_micros(accepted))
+    batch = f"{out}/quote_batches/{uuid.uuid4().hex}"
     # One write appends the quotes and keeps the record that each came from.
-    repair.missing_quotes(accepted, quotes).write.parquet(f"{out}/quote_batches/{run}")
-    return spark.read.parquet(f"{out}/quote_batches/{run}")
+    repair.missing_quotes(accepted, quotes).write.parquet(batch)
+    return spark.read.parquet(batch)
 
 
 def quote_table(spark: SparkSession, data_dir: str, out: str, first: int | None = None, last: int | None = None) -> DataFrame:
