@@ -1,27 +1,27 @@
 """Finds all documents whose sets of word shingles are similar, with a matrix of tokens by groups.
 
 Two sets that are similar enough share a token among the first few of each, in any order of
-tokens that is the same for all (here rare tokens first). The join works in two steps:
-
-1. For each such token, its documents are compared with one of them, the lead. The links found
-   gather copies and variants of a text into groups at a cost that doesn't grow with the square
-   of their number.
-2. What is left are pairs in different groups. For a document and a group that share a token,
-   the overlap with the union of the group's first tokens bounds the overlap with every member,
-   and only a group that can reach the threshold is opened and its members compared.
-
-Every pair that is similar is in one group after the first step or compared in the second, so no
-link between groups is missed.
+tokens that is the same for all (here rare tokens first). Where in its set a document has the first shared
+token bounds what it can share, so most tokens, and with them most documents, drop out before anything
+is joined. What is left is compared in two ways:
+
+1. Documents are grouped around leads, the most typical document of each token. A member is stored as its
+   difference from the lead. Two sets differ exactly as their differences do, so members that are near the lead
+   are linked through it, and for each of the others only members that share a rare part of its difference are
+   compared. Copies and variants of a text so cost about as much as their number, not its square.
+2. For pairs in different groups, a matrix holds the union of each group's first tokens with the best position
+   there. It bounds the overlap of a document with a group, and only a group that can reach the
+   threshold is opened and its members compared.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regimelens.llm.components import connected_components
@@ -29,7 +29,7 @@ from regimelens.llm.shingles import shingle_set
 from regimelens.operators.dimension import bounded_broadcast
 from regimelens.session import run_folder
 
-COUNT_BUCKETS = 1 << 18
+COUNT_BUCKETS = 1 << 19
 
 
 def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -50,58 +50,50 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     # Documents with equal sets are one node from here on.
     nodes = keep(texts.mapInPandas(_describe(words), "id long, n long, node long"), "nodes")
-    firsts = keep(texts.select("text").mapInPandas(
-        _first_tokens(words, percent, _token_levels(texts, words)), "node long, n long, first array<long>")
-        .dropDuplicates(["node"]), "firsts")
-    tokens = firsts.select("node", "n", F.explode("first").alias("token"))
-    leads = tokens.groupBy("token").agg(F.min("node").alias("lead"), F.max("node").alias("last")).filter("lead < last")
-    shared = keep(tokens.join(leads.select("token", "lead"), "token"), "shared")
-
-    def similar(pairs: DataFrame, name: str) -> DataFrame:
-        """The pairs (a, b) of nodes that link; whole sets are compared only where the first tokens allow it."""
-        left, right = ([F.col(c).alias(f"{side}_{c}") for c in ("node", "n", "first")] for side in "ab")
-        upto = F.least(F.element_at("a_first", -1), F.element_at("b_first", -1))
-        held = F.size(F.array_intersect("a_first", "b_first"))
-        differ = sum(F.size(F.filter(first, lambda t: t <= upto)) - held for first in ("a_first", "b_first"))
-        close = keep(
-            pairs.join(firsts.select(left), F.col("a") == F.col("a_node"))
-            .join(firsts.select(right), F.col("b") == F.col("b_node"))
-            .filter(differ * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)).select("a", "b"),
-            f"{name}_close")
-        wanted = close.select(F.col("a").alias("node")).union(close.select("b")).distinct().join(
-            nodes.groupBy("node").agg(F.min("id").alias("id")), "node")
-        sets = keep(texts.join(bounded_broadcast(wanted), "id").select("node", "text").dropDuplicates(["node"]).mapInPandas(
-            _tokens(words), "node long, tokens array<long>"), f"{name}_sets")
-        both = F.size(F.array_intersect("a_tokens", "b_tokens"))
-        return keep(
-            close.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("a_tokens")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("b_tokens")), "b")
-            .filter(both * (100 + percent) >= (F.size("a_tokens") + F.size("b_tokens")) * percent).select("a", "b"), name)
-
-    led = similar(shared.filter("node != lead").select(F.col("node").alias("a"), F.col("lead").alias("b")).distinct(), "led")
-    groups = connected_components(led)
-    placed = shared.select("token", "node", "n").join(groups, "node", "left").select(
-        "token", "node", "n", F.coalesce("component", "node").alias("group"))
-    split = placed.groupBy("token").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).filter("lo < hi")
-    placed = keep(placed.join(split.select("token"), "token"), "placed")
-
-    # The matrix: each group with the first tokens of all its members. A document looks for partners at least as
-    # large as itself. Of its first tokens those that no member has must be few; beyond `upto`, the last of a
-    # member's first tokens, the matrix doesn't tell, and the document's tokens count as held.
-    union = placed.groupBy("token", F.col("group").alias("other")).agg(F.max("n").alias("largest"))
-    extent = firsts.join(groups, "node", "left").groupBy(F.coalesce("component", "node").alias("other")).agg(
-        F.min(F.element_at("first", -1)).alias("upto"))
-    held = placed.join(union, "token").filter("group != other and largest >= n").groupBy("node", "other").agg(
-        F.count("*").alias("held"))
-    missed = F.size(F.filter("first", lambda t: t <= F.col("upto"))) - F.col("held")
-    opened = held.join(extent, "other").join(firsts, "node").filter(
-        missed * (100 + percent) <= F.col("n") * (100 - percent)).select("node", "n", "other")
-    partners = placed.select("token", F.col("node").alias("b"), F.col("n").alias("b_n"), F.col("group").alias("other"))
-    compared = (
-        opened.join(placed.select("token", "node"), "node").join(partners, ["token", "other"])
-        .filter((F.col("b_n") >= F.col("n")) & (F.col("n") * 100 >= F.col("b_n") * percent))
-        .select(F.col("node").alias("a"), "b").distinct())
-    linked = connected_components(led.union(similar(compared, "opened")))
+    levels = _token_levels(texts, words)
+    firsts = keep(texts.select("text").mapInPandas(_first_tokens(words, percent, levels), "node long, n long, first array<long>")
+                  .dropDuplicates(["node"]), "firsts")
+
+    def similar(differ: Column | str, n: str = "n", other_n: str = "other_n") -> Column:
+        """Whether sets of these sizes that differ in so many tokens can be, or are, similar enough."""
+        differ = F.expr(differ) if isinstance(differ, str) else differ
+        return differ * (100 + percent) <= (F.col(n) + F.col(other_n)) * (100 - percent)
+
+    # Tokens before the first shared one are in one of the two sets only. The lead of a token has it first.
+    tokens = firsts.select("node", "n", F.posexplode("first").alias("at", "token"))
+    leads = tokens.groupBy("token").agg(F.min(F.struct("at", "node")).alias("lead"), F.max("node").alias("last"),
+                                        F.min("node").alias("least")).filter("least < last")
+    shared = keep(tokens.join(leads.select("token", "lead"), "token").filter(
+        (F.col("at") + F.col("lead.at")) * percent <= F.col("n") * (100 - percent)).select(
+        "token", "node", "n", "at", F.col("lead.node").alias("lead")), "shared")
+    # Every document joins the group of that of its leads which leads most.
+    weights = shared.groupBy("lead").agg(F.count("*").alias("weight"))
+    groups = keep(shared.join(weights, "lead").groupBy("node").agg(
+        F.max(F.struct("weight", "lead")).alias("best")).select("node", F.col("best.lead").alias("group")), "groups")
+
+    wanted = groups.select("node").join(nodes.groupBy("node").agg(F.min("id").alias("id")), "node")
+    sets = keep(texts.join(bounded_broadcast(wanted), "id").select("node", "text").mapInPandas(
+        _ordered_tokens(words, levels), "node long, tokens array<long>"), "sets")
+    grown = groups.join(sets, "node").join(
+        sets.select(F.col("node").alias("group"), F.col("tokens").alias("lead_tokens")), "group")
+    members = keep(grown.select(
+        "node", "group", F.size("tokens").alias("n"), F.size("lead_tokens").alias("lead_n"),
+        F.array_sort(F.concat(F.array_except("tokens", "lead_tokens"), F.array_except("lead_tokens", "tokens"))).alias("apart"),
+    ).withColumn("d", F.size("apart")).withColumn("near", similar("d", other_n="lead_n")), "members")
+    led = members.filter("near and node != group").select(F.col("node").alias("a"), F.col("group").alias("b"))
+    within = _pairs_within_groups(members, similar, percent)
+    side = members.select(F.col("node").alias("b"), F.col("n").alias("other_n"), F.col("d").alias("other_d"),
+                          F.col("apart").alias("other_apart"))
+    inside = keep(within.join(members.select(F.col("node").alias("a"), "n", "d", "apart"), "a").join(side, "b").filter(
+        similar(F.col("d") + F.col("other_d") - 2 * F.size(F.array_intersect("apart", "other_apart")))).select("a", "b"), "inside")
+
+    across = _pairs_across_groups(shared.join(groups, "node"), similar)
+    both = F.size(F.array_intersect("tokens", "other_tokens"))
+    between = keep(across.join(sets.select(F.col("node").alias("a"), "tokens"), "a").join(
+        sets.select(F.col("node").alias("b"), F.col("tokens").alias("other_tokens")), "b").withColumns(
+        {"n": F.size("tokens"), "other_n": F.size("other_tokens")}).filter(
+        similar(F.col("n") + F.col("other_n") - 2 * both)).select("a", "b"), "between")
+    linked = connected_components(led.union(inside).union(between))
 
     # A component is named by its smallest document, not by its smallest node.
     named = nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -111,6 +103,42 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
 
 
+def _pairs_within_groups(members: DataFrame, similar: Callable[..., Column], percent: int) -> DataFrame:
+    """Pairs (a, b) of one group that may be similar, of which at least one isn't near the lead.
+
+    Two members that are near the lead are linked through it. A pair with another one must share more than half
+    of what is left of the second member's difference after the threshold's share, so only its first tokens count.
+    """
+    reach = F.ceil(F.col("d") * 100 / (100 + percent)) + 1
+    tokens = members.select(
+        "node", "group", "n", "d", "near",
+        F.posexplode(F.when(F.col("near"), F.slice("apart", F.lit(1), reach)).otherwise(F.col("apart"))).alias("at", "token"))
+    far = tokens.filter("not near").drop("near")
+    reached = far.groupBy("group", "token").agg(F.min("d").alias("least_d"), F.max("n").alias("most_n"))
+    # A member drops out of a token's list if even the least different of the others there is too far away.
+    others = tokens.join(reached, ["group", "token"]).filter(similar("least_d - d + 2 * at", other_n="most_n")).select(
+        "group", "token", F.col("node").alias("b"), F.col("n").alias("other_n"), F.col("d").alias("other_d"),
+        F.col("at").alias("other_at"))
+    shared = F.least(F.col("d") - F.col("at"), F.col("other_d") - F.col("other_at"))
+    return far.join(others, (far["group"] == others["group"]) & (far["token"] == others["token"])
+                    & (F.col("node") != F.col("b")) & similar(F.col("d") + F.col("other_d") - 2 * shared)
+                    ).select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
+
+
+def _pairs_across_groups(shared: DataFrame, similar: Callable[..., Column]) -> DataFrame:
+    """Pairs (a, b) of different groups that may be similar; ``shared`` has a row per document and first token."""
+    matrix = shared.groupBy("token", F.col("group").alias("other")).agg(
+        F.min("at").alias("least_at"), F.max("n").alias("most_n"))
+    split = matrix.groupBy("token").agg(F.min("other").alias("lo"), F.max("other").alias("hi")).filter("lo < hi").select("token")
+    opened = shared.join(split, "token").join(matrix, "token").filter(
+        (F.col("group") < F.col("other")) & similar("at + least_at", other_n="most_n")).select(
+        "token", "other", F.col("node").alias("a"), "n", "at")
+    inner = shared.select(F.col("token").alias("t"), F.col("group").alias("g"), F.col("node").alias("b"),
+                          F.col("n").alias("other_n"), F.col("at").alias("other_at"))
+    return opened.join(inner, (F.col("token") == F.col("t")) & (F.col("other") == F.col("g"))
+                       & similar("at + other_at")).select("a", "b").distinct()
+
+
 def _node(tokens: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(tokens.tobytes(), digest_size=8).digest(), "little", signed=True)
 
@@ -123,36 +151,41 @@ def _describe(words: int):
     return describe
 
 
-def _tokens(words: int):
+def _ordered(tokens: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """The tokens as numbers that order them among all tokens, rare ones first: level, then the first bits of the hash."""
+    level = levels[(tokens % np.uint64(len(levels))).astype(np.int64)].astype(np.int64)
+    return np.sort((level << 57) | (tokens >> np.uint64(7)).astype(np.int64))
+
+
+def _ordered_tokens(words: int, levels: np.ndarray):
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch[["node"]].assign(tokens=[shingle_set(t, words).view(np.int64) for t in batch["text"]])
+            yield batch[["node"]].assign(tokens=[_ordered(shingle_set(t, words), levels) for t in batch["text"]])
     return tokens
 
 
 def _token_levels(texts: DataFrame, words: int) -> np.ndarray:
     """How common the tokens of each hash bucket are, as the logarithm of their number in all documents."""
+    buckets = COUNT_BUCKETS
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(COUNT_BUCKETS, np.int64)
+        total = np.zeros(buckets, np.int64)
         for batch in batches:
             for text in batch["text"]:
                 # A set holds a token once, so a bucket is rarely met twice by one text.
-                np.add.at(total, (shingle_set(text, words) % np.uint64(COUNT_BUCKETS)).astype(np.int64), 1)
+                np.add.at(total, (shingle_set(text, words) % np.uint64(buckets)).astype(np.int64), 1)
         found = np.flatnonzero(total)
         yield pd.DataFrame({"bucket": found.astype(np.int32), "n": total[found]})
 
     counts = texts.select("text").mapInPandas(count, "bucket int, n long").groupBy("bucket").agg(
         F.log2(F.sum("n")).cast("byte").alias("level")).toPandas()
-    levels = np.zeros(COUNT_BUCKETS, np.uint8)
+    levels = np.zeros(buckets, np.uint8)
     levels[counts["bucket"]] = counts["level"]
     return levels
 
 
 def _first_tokens(words: int, percent: int, levels: np.ndarray):
-    """The tokens of each set of which two similar sets must share one, rare ones first.
-
-    Each is a number that orders it among all tokens: its level, then the first bits of its hash.
-    """
+    """The tokens of each set of which two similar sets must share one, rare ones first."""
     def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
         for batch in batches:
@@ -162,8 +195,6 @@ def _first_tokens(words: int, percent: int, levels: np.ndarray):
                 node, n = _node(tokens), len(tokens)
                 if n and node not in seen:
                     seen.add(node)
-                    level = levels[(tokens % np.uint64(COUNT_BUCKETS)).astype(np.int64)].astype(np.int64)
-                    ordered = np.sort((level << 57) | (tokens >> np.uint64(7)).astype(np.int64))
-                    rows.append((node, n, ordered[:n - (n * percent + 99) // 100 + 1]))
+                    rows.append((node, n, _ordered(tokens, levels)[:n - (n * percent + 99) // 100 + 1]))
             yield pd.DataFrame(rows, columns=["node", "n", "first"])
     return first

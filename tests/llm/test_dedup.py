@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from regimelens.llm import exact_dedup, jaccard_join, vector_dedup
@@ -53,10 +54,20 @@ def test_words_of_very_long_texts_keep_their_odd_spaces():
         assert words[-2:].tolist() == word_hashes(f"{word} end").tolist()
 
 
-def test_similar_documents(spark):
+@pytest.mark.parametrize("buckets", [1 << 19, 8])  # with few buckets, rare tokens don't come first
+def test_similar_documents(spark, monkeypatch, buckets):
+    monkeypatch.setattr(jaccard_join, "COUNT_BUCKETS", buckets)
     rng = random.Random(4)
     base = [[f"w{rng.randrange(5000)}" for _ in range(n)] for n in (6, 30, 80, 200)]
     texts = [None, "", "one two", "One TWO", "one two three"]
+    # Near copies of one text that isn't there itself, most of which don't link with one another.
+    words = [f"v{k}" for k in range(120)]
+    for i in range(150):
+        copy = list(words)
+        for _ in range(rng.choice((1, 2, 2, 3))):
+            at = rng.randrange(len(copy))
+            copy[at:at + 1] = rng.choice(([], [f"c{i}x{at}"], [copy[at], f"c{i}y{at}"]))
+        texts.append(" ".join(copy))
     # Made-up variants of four texts with more and more words changed, and one passage in many texts.
     for words in base:
         for changes in (0, 0, 1, 2, 3, 5, 8, 13, 21):
@@ -65,7 +76,9 @@ def test_similar_documents(spark):
                 copy[rng.randrange(len(copy))] = f"n{rng.randrange(9999)}"
             texts.append(" ".join(copy))
     texts += [" ".join(base[3][:60] + [f"u{i}x{k}" for k in range(20)]) for i in range(12)]
-    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    # Texts of different length with a passage in common that makes up most of them.
+    texts += [" ".join([f"p{k}" for k in range(100)] + [f"o{i}x{k}" for k in range(rng.randrange(25))]) for i in range(60)]
+    docs = spark.createDataFrame([(i, t, 1, 2) for i, t in enumerate(texts)], "doc_id long, text string, node int, n int")
     sets = []
     for text in texts:
         words = (text or "").lower().split()
@@ -76,6 +89,7 @@ def test_similar_documents(spark):
     rows = {r.doc_id: r for r in jaccard_join.similar_documents(docs, words=4, percent=85).collect()}
     assert {i: r.component_id for i, r in rows.items()} == expected
     assert all(r.n_shingles == len(sets[i]) for i, r in rows.items())
+    assert jaccard_join.similar_documents(docs.limit(0)).count() == 0
 
 
 def test_similar_vectors(spark):
