@@ -21,6 +21,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,10 @@ from regimelens.llm.shingles import shingle_set
 from regimelens.operators.dimension import bounded_broadcast
 from regimelens.session import run_folder
 
-COUNT_BUCKETS = 1 << 19
+# Tokens are counted by hash in so many buckets, which take a byte each in every task.
+COUNT_BUCKETS = 1 << 24
+_PART = 1 << 16
+_MOST_TEXTS = 65_000  # as many as a 16-bit count holds
 
 
 def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -51,8 +56,8 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     # Documents with equal sets are one node from here on.
     nodes = keep(texts.mapInPandas(_describe(words), "id long, n long, node long"), "nodes")
     levels = _token_levels(texts, words)
-    firsts = keep(texts.select("text").mapInPandas(_first_tokens(words, percent, levels), "node long, n long, first array<long>")
-                  .dropDuplicates(["node"]), "firsts")
+    firsts = texts.select("text").mapInPandas(
+        _first_tokens(words, percent, levels), "node long, n int, first array<long>").dropDuplicates(["node"])
 
     def similar(differ: Column | str, n: str = "n", other_n: str = "other_n") -> Column:
         """Whether sets of these sizes that differ in so many tokens can be, or are, similar enough."""
@@ -60,22 +65,24 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
         return differ * (100 + percent) <= (F.col(n) + F.col(other_n)) * (100 - percent)
 
     # Tokens before the first shared one are in one of the two sets only. The lead of a token has it first.
-    tokens = firsts.select("node", "n", F.posexplode("first").alias("at", "token"))
-    leads = tokens.groupBy("token").agg(F.min(F.struct("at", "node")).alias("lead"), F.max("node").alias("last"),
-                                        F.min("node").alias("least")).filter("least < last")
-    shared = keep(tokens.join(leads.select("token", "lead"), "token").filter(
-        (F.col("at") + F.col("lead.at")) * percent <= F.col("n") * (100 - percent)).select(
-        "token", "node", "n", "at", F.col("lead.node").alias("lead")), "shared")
+    # Both uses of the tokens take all columns, so that they share one shuffle.
+    tokens = firsts.select("node", "n", F.posexplode("first").alias("at", "token")).repartition("token")
+    leads = tokens.groupBy("token").agg(F.min(F.struct("at", "node", "n")).alias("lead"), F.count("*").alias("held")).filter(
+        "held > 1").drop("held")
+    found = keep(tokens.join(leads, "token").filter((F.col("at") + F.col("lead.at")) * percent <= F.col("n") * (100 - percent)).select(
+        "token", "node", "n", "at", F.col("lead.node").alias("lead")), "found")
+    paired = found.groupBy("token").agg(F.count("*").alias("held")).filter("held > 1").select("token")
+    shared = keep(found.join(paired, "token"), "shared")
     # Every document joins the group of that of its leads which leads most.
     weights = shared.groupBy("lead").agg(F.count("*").alias("weight"))
     groups = keep(shared.join(weights, "lead").groupBy("node").agg(
         F.max(F.struct("weight", "lead")).alias("best")).select("node", F.col("best.lead").alias("group")), "groups")
 
-    wanted = groups.select("node").join(nodes.groupBy("node").agg(F.min("id").alias("id")), "node")
-    sets = keep(texts.join(bounded_broadcast(wanted), "id").select("node", "text").mapInPandas(
-        _ordered_tokens(words, levels), "node long, tokens array<long>"), "sets")
-    grown = groups.join(sets, "node").join(
-        sets.select(F.col("node").alias("group"), F.col("tokens").alias("lead_tokens")), "group")
+    wanted = groups.join(nodes.groupBy("node").agg(F.min("id").alias("id")), "node")
+    sets = keep(texts.join(bounded_broadcast(wanted), "id").select("node", "group", "text").mapInPandas(
+        _ordered_tokens(words, levels), "node long, group long, tokens array<long>"), "sets")
+    grown = sets.join(sets.join(groups.select(F.col("group").alias("node")).distinct(), "node", "left_semi").select(
+        F.col("node").alias("group"), F.col("tokens").alias("lead_tokens")), "group")
     members = keep(grown.select(
         "node", "group", F.size("tokens").alias("n"), F.size("lead_tokens").alias("lead_n"),
         F.array_sort(F.concat(F.array_except("tokens", "lead_tokens"), F.array_except("lead_tokens", "tokens"))).alias("apart"),
@@ -157,34 +164,50 @@ def _ordered(tokens: np.ndarray, levels: np.ndarray) -> np.ndarray:
     return np.sort((level << 57) | (tokens >> np.uint64(7)).astype(np.int64))
 
 
-def _ordered_tokens(words: int, levels: np.ndarray):
+def _ordered_tokens(words: int, levels: Broadcast):
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch[["node"]].assign(tokens=[_ordered(shingle_set(t, words), levels) for t in batch["text"]])
+            yield batch[["node", "group"]].assign(tokens=[_ordered(shingle_set(t, words), levels.value) for t in batch["text"]])
     return tokens
 
 
-def _token_levels(texts: DataFrame, words: int) -> np.ndarray:
+def _token_levels(texts: DataFrame, words: int) -> Broadcast:
     """How common the tokens of each hash bucket are, as the logarithm of their number in all documents."""
     buckets = COUNT_BUCKETS
+    part = min(_PART, buckets)
+
+    def parts(total: np.ndarray) -> pd.DataFrame:
+        # Most counts are 0 or 1, so that a task's counts take about a byte for each of its tokens.
+        found = [(i, zstandard.compress(counts.tobytes())) for i, counts in enumerate(total.reshape(-1, part)) if counts.any()]
+        return pd.DataFrame(found, columns=["part", "counts"])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(buckets, np.int64)
+        total, held = np.zeros(buckets, np.uint16), 0
         for batch in batches:
             for text in batch["text"]:
-                # A set holds a token once, so a bucket is rarely met twice by one text.
-                np.add.at(total, (shingle_set(text, words) % np.uint64(buckets)).astype(np.int64), 1)
-        found = np.flatnonzero(total)
-        yield pd.DataFrame({"bucket": found.astype(np.int32), "n": total[found]})
-
-    counts = texts.select("text").mapInPandas(count, "bucket int, n long").groupBy("bucket").agg(
-        F.log2(F.sum("n")).cast("byte").alias("level")).toPandas()
-    levels = np.zeros(buckets, np.uint8)
-    levels[counts["bucket"]] = counts["level"]
-    return levels
-
-
-def _first_tokens(words: int, percent: int, levels: np.ndarray):
+                # A set holds a token once, and it is rare that two of its tokens share a bucket and count as one.
+                total[(shingle_set(text, words) % np.uint64(buckets)).astype(np.int64)] += np.uint16(1)
+                held += 1
+                if held == _MOST_TEXTS:
+                    yield parts(total)
+                    total[:], held = 0, 0
+        yield parts(total)
+
+    def level(group: pd.DataFrame) -> pd.DataFrame:
+        total = np.zeros(part, np.int64)
+        for counts in group["counts"]:
+            total += np.frombuffer(zstandard.decompress(counts), np.uint16)
+        levels = np.log2(np.maximum(total, 1)).astype(np.uint8)
+        return pd.DataFrame({"part": group["part"].iloc[:1], "levels": [levels.tobytes()]})
+
+    counts = texts.select("text").mapInPandas(count, "part int, counts binary")
+    levels = np.zeros((buckets // part, part), np.uint8)
+    for row in counts.groupBy("part").applyInPandas(level, "part int, levels binary").collect():
+        levels[row["part"]] = np.frombuffer(row["levels"], np.uint8)
+    return texts.sparkSession.sparkContext.broadcast(levels.ravel())
+
+
+def _first_tokens(words: int, percent: int, levels: Broadcast):
     """The tokens of each set of which two similar sets must share one, rare ones first."""
     def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
@@ -195,6 +218,6 @@ def _first_tokens(words: int, percent: int, levels: np.ndarray):
                 node, n = _node(tokens), len(tokens)
                 if n and node not in seen:
                     seen.add(node)
-                    rows.append((node, n, _ordered(tokens, levels)[:n - (n * percent + 99) // 100 + 1]))
+                    rows.append((node, n, _ordered(tokens, levels.value)[:n - (n * percent + 99) // 100 + 1]))
             yield pd.DataFrame(rows, columns=["node", "n", "first"])
     return first
