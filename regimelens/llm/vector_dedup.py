@@ -1,11 +1,10 @@
 """Near-duplicate vectors by cosine, found with product quantisation.
 
 Vectors are unit length, so a cosine threshold is a distance. Each vector lies in the inverted
-list of its nearest coarse centroid, as short codes of its residual. A query looks into every
-list that could hold a vector within the distance: those whose border with the query's own list
-is near enough. There, distances to the codes come from small tables; since the error of each
+list of its nearest coarse centroid, as short codes of its residual. A query looks into the lists of the
+nearest few centroids. There, distances to the codes come from small tables; since the error of each
 code is stored with it, a vector is passed over only if it is surely too far. What remains is
-compared exactly. The centroids come from a bounded sample, which affects speed but no result.
+compared exactly. The centroids come from a bounded sample; every vector is indexed.
 """
 
 from __future__ import annotations
@@ -25,6 +24,8 @@ MAX_LISTS = 1024
 CODES = 64
 SUBSPACE = 8
 BLOCK_ROWS = 2_000
+# Lists that a query looks into. A pair is found when either vector meets the other.
+PROBES = 8
 
 
 @dataclass
@@ -43,13 +44,15 @@ class Codebook:
         rest = residual - np.concatenate([c[chosen[:, m]] for m, c in enumerate(self.codes)], axis=1)
         return home, chosen.astype(np.uint8), np.linalg.norm(rest, axis=1)
 
-    def probes(self, x: np.ndarray, home: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
-        """(row, list) for every list that may hold a vector within ``reach`` of the row."""
+    def nearest(self, x: np.ndarray, home: np.ndarray, count: int | None, reach: float) -> list[np.ndarray]:
+        """The lists that each row looks into: the nearest ``count``, or all that may hold a vector within ``reach``."""
         far = _squares(x, self.centroids)
+        if count is not None:
+            return list(np.argpartition(far, min(count, far.shape[1]) - 1, axis=1)[:, :count])
         between = np.sqrt(_squares(self.centroids, self.centroids))[home]
         border = far - far[np.arange(len(x)), home][:, None] <= 2 * between * reach + 1e-9
         border[np.arange(len(x)), home] = True
-        return np.nonzero(border)
+        return [np.flatnonzero(row) for row in border]
 
 
 def _squares(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -77,13 +80,16 @@ def fit_codebook(sample: np.ndarray, lists: int) -> Codebook:
 
 
 def similar_vectors(vectors: DataFrame, threshold: float = 0.93, id_col: str = "vec_id", vector_col: str = "embedding",
-                    label_col: str = "label") -> DataFrame:
+                    label_col: str = "label", probes: int | None = PROBES, lists: int | None = None) -> DataFrame:
     """Per vector: id, n_links, component_id and kept.
 
     Vectors of equal label and dimension link when their cosine in double precision is at least
     ``threshold``. Null or zero vectors, null labels, and vectors with null or non-finite
     components link with nothing. ``component_id`` is the smallest id reachable by links, and
     only that vector is kept. Ids are integers that don't repeat.
+
+    With more ``probes`` fewer links are missed; with None none is, but each vector is compared with
+    nearly all others. ``lists`` is the number of inverted lists, by default one that grows with the table.
     """
     spark = vectors.sparkSession
     folder = run_folder(spark, "vector_dedup")
@@ -96,7 +102,8 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.93, id_col: str = "
     nodes = spark.read.parquet(f"{folder}/nodes").withColumn("dim", F.size("vector"))
 
     sizes = nodes.groupBy("dim").agg(F.count("*").alias("n")).collect()
-    found = [_links_of_dimension(nodes.filter(F.col("dim") == r["dim"]), r["dim"], r["n"], threshold) for r in sizes]
+    found = [_links_of_dimension(nodes.filter(F.col("dim") == r["dim"]), r["dim"], r["n"], threshold, probes, lists,
+                                 f"{folder}/index_{r['dim']}") for r in sizes]
     if not found:
         return rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"),
                            F.col("id").alias("component_id"), F.lit(True).alias("kept"))
@@ -127,31 +134,32 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _links_of_dimension(nodes: DataFrame, dim: int, count: int, threshold: float) -> DataFrame:
+def _links_of_dimension(nodes: DataFrame, dim: int, count: int, threshold: float, probes: int | None, lists: int | None,
+                        table: str) -> DataFrame:
     """(node, n, root) per node and block of the index: linked vectors there, and a node that they all reach."""
     spark = nodes.sparkSession
     share = min(1.0, SAMPLE_FLOATS / dim / count)
     sample = nodes.filter(F.pmod(F.xxhash64("node"), F.lit(1_000_000)) <= share * 1_000_000).select("vector").toPandas()
     if not len(sample):
         sample = nodes.select("vector").limit(1).toPandas()
-    book = spark.sparkContext.broadcast(fit_codebook(_unit(sample["vector"]), min(MAX_LISTS, 1 + int(count ** 0.5 / 2))))
+    lists = lists or min(MAX_LISTS, 1 + int(count ** 0.5 / 2))
+    book = spark.sparkContext.broadcast(fit_codebook(_unit(sample["vector"]), lists))
     reach = float(np.sqrt(max(2 - 2 * threshold, 0.0)))
 
     def index(batches):
         for batch in batches:
-            home, codes, error = book.value.encode(_unit(batch["vector"]))
-            yield batch.assign(list=home, codes=[c.tobytes() for c in codes], error=error)
-
-    def query(batches):
-        for batch in batches:
-            x = _unit(batch["vector"])
-            row, probed = book.value.probes(x, _squares(x, book.value.centroids).argmin(axis=1), reach)
-            yield batch.iloc[row].assign(list=probed)
+            for at in range(0, len(batch), BLOCK_ROWS):
+                part = batch.iloc[at:at + BLOCK_ROWS]
+                x = _unit(part["vector"])
+                home, codes, error = book.value.encode(x)
+                yield part.assign(home=home, codes=[c.tobytes() for c in codes], error=error,
+                                  probed=book.value.nearest(x, home, probes, reach))
 
     kept = nodes.select("label", "node", "copies", "vector")
     kind = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept.schema)
-    indexed = kept.mapInPandas(index, f"{kind}, list int, codes binary, error double")
-    queries = kept.drop("copies").mapInPandas(query, kind.replace("copies bigint, ", "") + ", list int")
+    kept.mapInPandas(index, f"{kind}, home int, codes binary, error double, probed array<int>").write.parquet(table)
+    indexed = spark.read.parquet(table).withColumn("list", F.col("home"))
+    queries = spark.read.parquet(table).drop("codes", "error").withColumn("list", F.explode("probed")).drop("probed")
 
     # Large lists are dealt out in blocks; every block of queries meets every block of the list.
     place = ["label", "list"]
@@ -203,4 +211,8 @@ def _compare(queries: pd.DataFrame, indexed: pd.DataFrame, book: Codebook, thres
         root = root[root]
     counts = np.zeros(len(ids), np.int64)
     np.add.at(counts, first, indexed["copies"].to_numpy()[b])
+    # The other vector counts the link itself if it looks into this one's list; else the link is counted for it here.
+    home, probed = queries["home"].to_numpy()[a], indexed["probed"].to_numpy()[b]
+    unseen = np.array([h not in p for h, p in zip(home, probed)])
+    np.add.at(counts, second[unseen], queries["copies"].to_numpy()[a[unseen]])
     return pd.DataFrame({"node": ids, "n": counts, "root": ids[root]})

@@ -113,7 +113,22 @@ def test_similar_vectors(spark):
     for a, b in links:
         counts[a] += 1
         counts[b] += 1
-    rows = {r.vec_id: r for r in vector_dedup.similar_vectors(df).collect()}
+    rows = {r.vec_id: r for r in vector_dedup.similar_vectors(df, probes=None).collect()}
     assert {i: r.n_links for i, r in rows.items()} == counts
     assert {i: r.component_id for i, r in rows.items()} == expected
     assert vector_dedup.similar_vectors(df.filter(F.lit(False))).count() == 0
+
+
+def test_links_found_with_many_lists(spark):
+    rng = np.random.default_rng(7)
+    x = np.repeat(rng.normal(size=(600, 64)), 5, axis=0)
+    x += rng.normal(size=x.shape) * rng.uniform(0, 0.25, size=(len(x), 1))
+    df = spark.createDataFrame([(i, v.tolist(), 0, 1, "x") for i, v in enumerate(x)],
+                               "vec_id long, embedding array<float>, label int, node int, list string")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = unit @ unit.T >= 0.93
+    np.fill_diagonal(links, False)
+    rows = vector_dedup.similar_vectors(df, lists=60).toPandas().sort_values("vec_id")
+    assert (rows["n_links"].to_numpy() <= links.sum(axis=1)).all()
+    assert rows["n_links"].sum() % 2 == 0  # each link counts at both ends
+    assert rows["n_links"].sum() >= 0.95 * links.sum()
