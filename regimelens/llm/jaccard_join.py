@@ -31,10 +31,12 @@ from regimelens.llm.shingles import shingle_set
 from regimelens.operators.dimension import bounded_broadcast
 from regimelens.session import run_folder
 
-# Tokens are counted by hash in so many buckets, which take a byte each in every task.
-COUNT_BUCKETS = 1 << 24
-_PART = 1 << 16
-_MOST_TEXTS = 65_000  # as many as a 16-bit count holds
+# Tokens are counted by hash in so many buckets. How common a token is matters only roughly: what is kept of each
+# count is how many of the bounds it exceeds, in two bits.
+COUNT_BUCKETS = 1 << 26
+LEVEL_BOUNDS = (1, 7, 63)
+_PART = 1 << 18
+_MOST_TEXTS = 255  # as many as a count of one byte holds
 
 
 def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -83,10 +85,16 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
         _ordered_tokens(words, levels), "node long, group long, tokens array<long>"), "sets")
     grown = sets.join(sets.join(groups.select(F.col("group").alias("node")).distinct(), "node", "left_semi").select(
         F.col("node").alias("group"), F.col("tokens").alias("lead_tokens")), "group")
-    members = keep(grown.select(
-        "node", "group", F.size("tokens").alias("n"), F.size("lead_tokens").alias("lead_n"),
-        F.array_sort(F.concat(F.array_except("tokens", "lead_tokens"), F.array_except("lead_tokens", "tokens"))).alias("apart"),
-    ).withColumn("d", F.size("apart")).withColumn("near", similar("d", other_n="lead_n")), "members")
+    # A document that has less than half in common with its lead is better off as a group of its own.
+    apart = F.array_sort(F.concat(F.array_except("tokens", "lead_tokens"), F.array_except("lead_tokens", "tokens")))
+    alike = F.size("apart") * 3 <= F.col("n") + F.col("lead_n")
+    members = keep(
+        grown.select("node", "group", F.size("tokens").alias("n"), F.size("lead_tokens").alias("lead_n"), apart.alias("apart"))
+        .select("node", F.when(alike, F.col("group")).otherwise(F.col("node")).alias("group"), "n",
+                F.when(alike, F.col("lead_n")).otherwise(F.col("n")).alias("lead_n"),
+                F.when(alike, F.col("apart")).otherwise(F.array().cast("array<long>")).alias("apart"))
+        .withColumn("d", F.size("apart")).withColumn("near", similar("d", other_n="lead_n")), "members")
+    groups = members.select("node", "group")
     led = members.filter("near and node != group").select(F.col("node").alias("a"), F.col("group").alias("b"))
     within = _pairs_within_groups(members, similar, percent)
     side = members.select(F.col("node").alias("b"), F.col("n").alias("other_n"), F.col("d").alias("other_d"),
@@ -160,8 +168,9 @@ def _describe(words: int):
 
 def _ordered(tokens: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """The tokens as numbers that order them among all tokens, rare ones first: level, then the first bits of the hash."""
-    level = levels[(tokens % np.uint64(len(levels))).astype(np.int64)].astype(np.int64)
-    return np.sort((level << 57) | (tokens >> np.uint64(7)).astype(np.int64))
+    bucket = (tokens % np.uint64(4 * len(levels))).astype(np.int64)
+    level = (levels[bucket >> 2] >> (2 * (bucket & 3)).astype(np.uint8)) & 3
+    return np.sort((level.astype(np.int64) << 57) | (tokens >> np.uint64(7)).astype(np.int64))
 
 
 def _ordered_tokens(words: int, levels: Broadcast):
@@ -172,36 +181,31 @@ def _ordered_tokens(words: int, levels: Broadcast):
 
 
 def _token_levels(texts: DataFrame, words: int) -> Broadcast:
-    """How common the tokens of each hash bucket are, as the logarithm of their number in all documents."""
+    """How common the tokens of each hash bucket are in all documents, four buckets to a byte."""
     buckets = COUNT_BUCKETS
     part = min(_PART, buckets)
 
-    def parts(total: np.ndarray) -> pd.DataFrame:
-        # Most counts are 0 or 1, so that a task's counts take about a byte for each of its tokens.
-        found = [(i, zstandard.compress(counts.tobytes())) for i, counts in enumerate(total.reshape(-1, part)) if counts.any()]
-        return pd.DataFrame(found, columns=["part", "counts"])
-
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, held = np.zeros(buckets, np.uint16), 0
+        total = np.zeros(buckets, np.uint8)
         for batch in batches:
             for text in batch["text"]:
                 # A set holds a token once, and it is rare that two of its tokens share a bucket and count as one.
-                total[(shingle_set(text, words) % np.uint64(buckets)).astype(np.int64)] += np.uint16(1)
-                held += 1
-                if held == _MOST_TEXTS:
-                    yield parts(total)
-                    total[:], held = 0, 0
-        yield parts(total)
+                at = (shingle_set(text, words) % np.uint64(buckets)).astype(np.int64)
+                total[at] += total[at] < _MOST_TEXTS
+        # Most counts are 0 or 1, so that a task's counts take about a byte for each of its tokens.
+        yield pd.DataFrame([(i, zstandard.compress(counts.tobytes())) for i, counts in enumerate(total.reshape(-1, part))
+                            if counts.any()], columns=["part", "counts"])
 
     def level(group: pd.DataFrame) -> pd.DataFrame:
         total = np.zeros(part, np.int64)
         for counts in group["counts"]:
-            total += np.frombuffer(zstandard.decompress(counts), np.uint16)
-        levels = np.log2(np.maximum(total, 1)).astype(np.uint8)
-        return pd.DataFrame({"part": group["part"].iloc[:1], "levels": [levels.tobytes()]})
+            total += np.frombuffer(zstandard.decompress(counts), np.uint8)
+        found = sum((total > bound).astype(np.uint8) for bound in LEVEL_BOUNDS).reshape(-1, 4)
+        packed = found[:, 0] | found[:, 1] << 2 | found[:, 2] << 4 | found[:, 3] << 6
+        return pd.DataFrame({"part": group["part"].iloc[:1], "levels": [packed.tobytes()]})
 
     counts = texts.select("text").mapInPandas(count, "part int, counts binary")
-    levels = np.zeros((buckets // part, part), np.uint8)
+    levels = np.zeros((buckets // part, part // 4), np.uint8)
     for row in counts.groupBy("part").applyInPandas(level, "part int, levels binary").collect():
         levels[row["part"]] = np.frombuffer(row["levels"], np.uint8)
     return texts.sparkSession.sparkContext.broadcast(levels.ravel())

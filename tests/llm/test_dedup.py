@@ -54,7 +54,7 @@ def test_words_of_very_long_texts_keep_their_odd_spaces():
         assert words[-2:].tolist() == word_hashes(f"{word} end").tolist()
 
 
-@pytest.mark.parametrize("buckets", [1 << 24, 8])  # with few buckets, rare tokens don't come first
+@pytest.mark.parametrize("buckets", [1 << 26, 8])  # with few buckets, rare tokens don't come first
 def test_similar_documents(spark, monkeypatch, buckets):
     monkeypatch.setattr(jaccard_join, "COUNT_BUCKETS", buckets)
     rng = random.Random(4)
