@@ -12,15 +12,14 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 BLOCK_CHARS = 1_000_000
-# From here on nearly every assigned character is a letter (of rare Chinese script).
-_RARE = 0x20000
+_CODE_POINTS = 0x110000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 @functools.cache
 def _letters() -> np.ndarray:
-    """For each code point below _RARE, whether it is a letter; the last entry stands for all others."""
-    return np.fromiter((chr(i).isalpha() for i in range(_RARE + 1)), bool, _RARE + 1)
+    """For each code point, whether it is a letter."""
+    return np.fromiter((chr(i).isalpha() for i in range(_CODE_POINTS)), bool, _CODE_POINTS)
 
 
 def pieces(text: str, size: int = BLOCK_CHARS) -> Iterator[str]:
@@ -57,7 +56,7 @@ def _block(rows: list[int], parts: list[str]) -> tuple[np.ndarray, np.ndarray, n
     low = [p.lower() for p in parts]
     codes = np.frombuffer(("\0".join(low) + "\0").encode("utf-32-le", "surrogatepass"), np.uint32)
     lengths = np.fromiter(map(len, low), np.int64, len(low)) + 1
-    return np.where(_letters()[np.minimum(codes, _RARE)], codes, 0), np.array(rows), np.cumsum(lengths) - lengths
+    return np.where(_letters()[codes], codes, 0), np.array(rows), np.cumsum(lengths) - lengths
 
 
 def ngram_hashes(codes: np.ndarray, longest: int) -> np.ndarray:

@@ -31,11 +31,11 @@ from regimelens.llm.shingles import shingle_set
 from regimelens.operators.dimension import bounded_broadcast
 from regimelens.session import run_folder
 
-# Tokens are counted by hash in so many buckets. How common a token is matters only roughly: what is kept of each
-# count is how many of the bounds it exceeds, in two bits.
+# Tokens are counted by hash, in about as many buckets as there are tokens, up to this bound. How common a token is
+# matters only roughly: what is kept of each count is how many of the level bounds it exceeds, in two bits.
 COUNT_BUCKETS = 1 << 26
 LEVEL_BOUNDS = (1, 7, 63)
-_PART = 1 << 18
+_PART = 1 << 16
 _MOST_TEXTS = 255  # as many as a count of one byte holds
 
 
@@ -57,7 +57,8 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     # Documents with equal sets are one node from here on.
     nodes = keep(texts.mapInPandas(_describe(words), "id long, n long, node long"), "nodes")
-    levels = _token_levels(texts, words)
+    total = nodes.agg(F.sum("n")).first()[0] or 1
+    levels = _token_levels(texts, words, min(COUNT_BUCKETS, max(_PART, 1 << total.bit_length())))
     firsts = texts.select("text").mapInPandas(
         _first_tokens(words, percent, levels), "node long, n int, first array<long>").dropDuplicates(["node"])
 
@@ -124,10 +125,14 @@ def _pairs_within_groups(members: DataFrame, similar: Callable[..., Column], per
     Two members that are near the lead are linked through it. A pair with another one must share more than half
     of what is left of the second member's difference after the threshold's share, so only its first tokens count.
     """
-    reach = F.ceil(F.col("d") * 100 / (100 + percent)) + 1
-    tokens = members.select(
-        "node", "group", "n", "d", "near",
-        F.posexplode(F.when(F.col("near"), F.slice("apart", F.lit(1), reach)).otherwise(F.col("apart"))).alias("at", "token"))
+    near_reach = F.ceil(F.col("d") * 100 / (100 + percent)) + 1
+    # How much further from the lead than similar sets are, in 200ths; half of it at least must be shared with a partner.
+    excess = F.col("d") * (100 + percent) - (F.col("n") + F.col("lead_n")) * (100 - percent)
+    reach = F.when(F.col("near"), near_reach).otherwise(F.col("d") - F.floor(excess / 200) + 1).cast("int")
+    # Groups whose members are all near the lead are linked already.
+    open_groups = members.filter("not near").select("group").distinct()
+    tokens = members.withColumn("first", F.slice("apart", F.lit(1), reach)).join(open_groups, "group", "left_semi").select(
+        "node", "group", "n", "d", "near", F.posexplode("first").alias("at", "token"))
     far = tokens.filter("not near").drop("near")
     reached = far.groupBy("group", "token").agg(F.min("d").alias("least_d"), F.max("n").alias("most_n"))
     # A member drops out of a token's list if even the least different of the others there is too far away.
@@ -180,9 +185,8 @@ def _ordered_tokens(words: int, levels: Broadcast):
     return tokens
 
 
-def _token_levels(texts: DataFrame, words: int) -> Broadcast:
+def _token_levels(texts: DataFrame, words: int, buckets: int) -> Broadcast:
     """How common the tokens of each hash bucket are in all documents, four buckets to a byte."""
-    buckets = COUNT_BUCKETS
     part = min(_PART, buckets)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from regimelens.llm import language, queries, toxicity
+from regimelens.llm import chars, language, queries, toxicity
 
 
 def test_toxicity_of_held_out_documents(spark, sf001):
@@ -49,3 +49,9 @@ def test_texts_without_letters_and_without_models(spark, documents):
     labels = documents.select("doc_id", F.lit(None).cast("int").alias("toxic"))
     score = toxicity.toxicity_scorer(spark, toxicity.stem_weights(documents, labels))
     assert documents.filter(score("text") >= toxicity.CUTOFF).count() == 0
+
+
+def test_rare_letters_and_emoji_beyond_them(spark):
+    # The flag of England is made of tag characters, which are no letters; the other text is rare Chinese script.
+    flag = "\U0001f3f4" + "".join(chr(0xE0000 + ord(c)) for c in "gbeng") + "\U000e007f"
+    assert [bool(codes.any()) for codes, _, _ in (next(chars.blocks([t])) for t in (flag, "\U00020001"))] == [False, True]

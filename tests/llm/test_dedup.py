@@ -54,9 +54,10 @@ def test_words_of_very_long_texts_keep_their_odd_spaces():
         assert words[-2:].tolist() == word_hashes(f"{word} end").tolist()
 
 
-@pytest.mark.parametrize("buckets", [1 << 26, 8])  # with few buckets, rare tokens don't come first
+@pytest.mark.parametrize("buckets", [1 << 26, 4])  # with few buckets, rare tokens don't come first
 def test_similar_documents(spark, monkeypatch, buckets):
     monkeypatch.setattr(jaccard_join, "COUNT_BUCKETS", buckets)
+    monkeypatch.setattr(jaccard_join, "_PART", min(buckets, jaccard_join._PART))
     rng = random.Random(4)
     base = [[f"w{rng.randrange(5000)}" for _ in range(n)] for n in (6, 30, 80, 200)]
     texts = [None, "", "one two", "One TWO", "one two three"]
