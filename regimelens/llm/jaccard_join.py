@@ -59,8 +59,8 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     nodes = keep(texts.mapInPandas(_describe(words), "id long, n long, node long"), "nodes")
     total = nodes.agg(F.sum("n")).first()[0] or 1
     levels = _token_levels(texts, words, min(COUNT_BUCKETS, max(_PART, 1 << total.bit_length())))
-    firsts = texts.select("text").mapInPandas(
-        _first_tokens(words, percent, levels), "node long, n int, first array<long>").dropDuplicates(["node"])
+    firsts = keep(texts.select("text").mapInPandas(
+        _first_tokens(words, percent, levels), "node long, n int, first array<long>").dropDuplicates(["node"]), "firsts")
 
     def similar(differ: Column | str, n: str = "n", other_n: str = "other_n") -> Column:
         """Whether sets of these sizes that differ in so many tokens can be, or are, similar enough."""
@@ -68,8 +68,8 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
         return differ * (100 + percent) <= (F.col(n) + F.col(other_n)) * (100 - percent)
 
     # Tokens before the first shared one are in one of the two sets only. The lead of a token has it first.
-    # Both uses of the tokens take all columns, so that they share one shuffle.
-    tokens = firsts.select("node", "n", F.posexplode("first").alias("at", "token")).repartition("token")
+    # Both uses of the tokens read a written table, take all columns and filter alike, so that they share one shuffle.
+    tokens = firsts.filter("n is not null").select("node", "n", F.posexplode("first").alias("at", "token")).repartition("token")
     leads = tokens.groupBy("token").agg(F.min(F.struct("at", "node", "n")).alias("lead"), F.count("*").alias("held")).filter(
         "held > 1").drop("held")
     found = keep(tokens.join(leads, "token").filter((F.col("at") + F.col("lead.at")) * percent <= F.col("n") * (100 - percent)).select(
