@@ -13,6 +13,8 @@ import numpy as np
 
 BLOCK_CHARS = 1_000_000
 _CODE_POINTS = 0x110000
+# Thai and Lao, Burmese, Khmer, kana and ideographs, and the rare ideographs.
+_UNSPACED = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x2E80, 0xA4CF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)]
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -73,25 +75,33 @@ def ngram_hashes(codes: np.ndarray, longest: int) -> np.ndarray:
         # Position -1 wraps to the last code, which is always the 0 that ends the block.
         char = codes[np.maximum(letters - back, -1)]
         inside &= char != 0
-        total = _mixed(total, np.where(inside, char, 0))
+        total = mixed(total, np.where(inside, char, 0))
         out[back] = total
     return out
 
 
-def word_stems(codes: np.ndarray, letters: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word starts, and a hash of its first ``letters`` letters."""
-    before = np.concatenate((np.zeros(1, codes.dtype), codes[:-1]))
-    at = np.flatnonzero((codes != 0) & (before == 0))
-    padded = np.concatenate((codes, np.zeros(letters, codes.dtype)))
-    inside = np.ones(len(at), bool)
-    total = np.zeros(len(at), np.uint64)
-    for k in range(letters):
-        char = padded[at + k]
-        inside &= char != 0
-        total = np.where(inside, _mixed(total, char), total)
-    return at, total
-
+def word_pieces(codes: np.ndarray, letters: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each piece of a word starts, and a hash of its letters.
 
-def _mixed(total: np.ndarray, char: np.ndarray) -> np.ndarray:
+    Words are cut into pieces of ``letters`` letters from their start, the last one may be shorter. In
+    scripts that write no spaces each letter is a piece.
+    """
+    at = np.flatnonzero(codes)
+    if not len(at):
+        return at, np.zeros(0, np.uint64)
+    letter = codes[at]
+    first = np.diff(at, prepend=-2) != 1
+    place = at - at[first][np.cumsum(first) - 1]
+    alone = np.zeros(len(at), bool)
+    for low, high in _UNSPACED:
+        alone |= (letter >= low) & (letter <= high)
+    starts = np.flatnonzero((place % letters == 0) | alone | np.concatenate((np.zeros(1, bool), alone[:-1])))
+    inside = np.arange(len(at)) - np.repeat(starts, np.diff(starts, append=len(at)))
+    hashes = mixed(mixed(inside.astype(np.uint64) << np.uint64(32), letter), np.zeros(1, np.uint64))
+    return at[starts], np.add.reduceat(hashes, starts)
+
+
+def mixed(total: np.ndarray, char: np.ndarray) -> np.ndarray:
+    """Hashes so far, carried on with one more value each."""
     total = (total ^ (char.astype(np.uint64) + np.uint64(1))) * _MIX
     return total ^ (total >> np.uint64(29))

@@ -31,8 +31,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels outside the held-out fold."""
     documents = _table(spark, data_dir, "documents")
     labels = _table(spark, data_dir, "labels").filter(~held_out("doc_id"))
-    weights = toxicity.stem_weights(documents, labels)
-    score = toxicity.toxicity_scorer(spark, weights)
+    model = toxicity.toxicity_model(documents, labels)
+    score = toxicity.toxicity_scorer(spark, model)
     return documents.select("doc_id", held_out("doc_id").alias("held_out"), score("text").alias("score")).withColumn(
         "predicted", (F.col("score") >= toxicity.CUTOFF).cast("int"))
 

@@ -1,11 +1,14 @@
-"""Toxicity scores from two class-conditional Kneser-Ney models of word stems.
-
-A word counts by its first letters, so that inflected forms share their counts. Each class has
-an interpolated Kneser-Ney model of stems: the count of a stem is the number of different stems
-it follows, which copied texts don't raise, less an absolute discount. What the discount frees
-goes to a backoff distribution that both classes share, the number of documents that hold each stem,
-so a rare stem is about as likely under either model. A text's evidence is the difference of its
-two log-likelihoods per word.
+"""Toxicity scores from two class-conditional Kneser-Ney models of word pieces.
+
+Texts are read as pieces of up to six letters, so that inflected forms share their counts, each piece
+given the one before it. Each class has an interpolated Kneser-Ney model: a pair of pieces counts
+the different pieces it follows and a single piece the different pieces before it, which copied texts don't
+raise. What the discounts free goes from pairs to single pieces, and from those to a distribution
+that both classes share, the share of all documents that hold each piece. So a rare expression is
+about as likely under either model.
+
+Most of a toxic text is ordinary. Its model therefore draws a small share of its pieces from the toxic class and
+the others from the ordinary one, and a text's evidence is the difference of its two log-likelihoods per piece.
 """
 
 from __future__ import annotations
@@ -20,118 +23,158 @@ from pyspark.sql import functions as F
 from regimelens.llm import chars
 from regimelens.llm.samples import bounded_sample
 
-STEM_LETTERS = 6
+PIECE_LETTERS = 6
 DISCOUNT = 2.0
-# Counts that share a bucket are added up; only the backoff distribution is bucketed.
-SHARED_BUCKETS = 1 << 20
-# Stems whose two likelihoods are closer than this (in nats) count as equally likely: such
-# differences come from the topics and languages of the labelled rows.
-MARGIN = 1.5
-# Evidence per word (in nats) from which a text is called toxic, and how fast the score rises there.
-THRESHOLD = 0.04
-STEEPNESS = 50.0
+# How many more pairs each piece is taken to have been followed by, spread as single pieces are.
+PRIOR_PAIRS = 1000.0
+# Share of a toxic text's pieces that come from the toxic model.
+TOXIC_SHARE = 0.003
+# Evidence per piece (in nats) from which a text is called toxic, and how fast the score rises there.
+THRESHOLD = 0.0013
+STEEPNESS = 2000.0
 CUTOFF = 0.7
 ROWS_PER_CLASS = 10_000
+_START, _NONE = 0, -1
+
 
+def toxicity_model(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   label_col: str = "toxic", rows_per_class: int = ROWS_PER_CLASS) -> pd.DataFrame:
+    """How many times likelier expressions are in toxic texts, as (previous, piece, ratio).
 
-def stem_weights(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 label_col: str = "toxic", rows_per_class: int = ROWS_PER_CLASS) -> pd.DataFrame:
-    """The log-likelihood ratio of each telling stem, as (stem, weight) sorted by stem.
+    Where ``previous`` is -1 the ratio is that of the piece after any other one, where ``piece`` is -1 it is
+    a factor for whatever else follows the previous one, and where both are it is that of all pieces without
+    a row, which only the shared distribution knows.
 
-    ``labels`` holds the rows to learn from; null labels are ignored. At most about
-    ``rows_per_class`` rows of each class are read, which bounds the result. Without rows of
-    both classes it is empty.
+    ``labels`` holds the rows to learn from; null labels are ignored. At most about ``rows_per_class``
+    rows of each class are read, which bounds the result; the shared distribution covers all
+    documents. Without rows of both classes the model is empty.
     """
     known = labels.filter(F.col(label_col).isin(0, 1)).select(
         F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label"))
     known = bounded_sample(known, "_label", "_id", rows_per_class)
     texts = documents.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
-    # The sample is bounded, so its ids go to the documents and no text is shuffled.
-    pairs = texts.join(F.broadcast(known), "_id").select("text", "_label").mapInPandas(
-        _stem_pairs, "stem long, previous long, label int").distinct()
-    counts = pairs.groupBy("stem").agg(
-        F.sum("label").cast("double").alias("n1"), F.sum(1 - F.col("label")).cast("double").alias("n0"))
-    counts = counts.persist()
-    shared = texts.select("text").mapInPandas(_bucket_counts, "bucket long, n long").groupBy("bucket").agg(
-        F.sum("n").cast("double").alias("n")).persist()
+    # The sample is bounded, so its ids go to the documents and no text is shuffled. One
+    # shuffle by pair serves both steps of counting.
+    pairs = (
+        texts.join(F.broadcast(known), "_id").select("text", "_label")
+        .mapInPandas(_followed_pairs, "previous long, piece long, before int, label int")
+        .repartition("previous", "piece").distinct()
+        .groupBy("previous", "piece").agg(*[F.sum((F.col("label") == c).cast("double")).alias(f"n{c}") for c in (0, 1)])
+        .persist()
+    )
+    shared = texts.select("text").mapInPandas(_document_counts, "piece long, n long").groupBy("piece").agg(
+        F.sum("n").alias("n")).persist()
     try:
-        total = counts.agg(*[
-            f(F.col(n)).alias(f"{what}{n}") for n in ("n1", "n0")
-            for what, f in (("all_", F.sum), ("free_", lambda c: F.sum(F.least(c, F.lit(DISCOUNT)))))
-        ]).first()
-        words = shared.agg(F.sum("n")).first()[0]
-        if not words or not total["all_n1"] or not total["all_n0"]:
-            return pd.DataFrame({"stem": np.zeros(0, np.int64), "weight": np.zeros(0)})
-
-        def likelihood(n: str):
-            kept = F.greatest(F.col(n) - DISCOUNT, F.lit(0.0))
-            return (kept + total[f"free_{n}"] * F.col("n") / words) / total[f"all_{n}"]
-
-        weights = (
-            counts.filter(F.greatest("n1", "n0") > DISCOUNT)
-            .withColumn("bucket", F.pmod("stem", F.lit(SHARED_BUCKETS)))
-            .join(shared, "bucket")
-            .select("stem", F.log(likelihood("n1") / likelihood("n0")).alias("weight"))
-            .filter(F.abs("weight") >= MARGIN)
+        pieces = pairs.groupBy("piece").agg(
+            *[F.sum((F.col(f"n{c}") > 0).cast("double")).alias(f"n{c}") for c in (0, 1)])
+        total = pieces.agg(*_totals()).first()
+        if not total["all0"] or not total["all1"]:
+            return pd.DataFrame({"previous": [], "piece": [], "ratio": []}, dtype="float64")
+        free = [total[f"free{c}"] / total[f"all{c}"] for c in (0, 1)]
+        share = F.col("n") / shared.agg(F.sum("n")).first()[0]
+        pieces = pieces.join(shared, "piece").select(
+            "piece", F.greatest("n0", "n1").alias("most"),
+            *[(_kept(f"n{c}") / total[f"all{c}"] + free[c] * share).alias(f"p{c}") for c in (0, 1)])
+        contexts = pairs.groupBy("previous").agg(*_totals()).select(
+            "previous", *[(F.col(f"all{c}") + PRIOR_PAIRS).alias(f"all{c}") for c in (0, 1)],
+            *[((F.col(f"free{c}") + PRIOR_PAIRS) / (F.col(f"all{c}") + PRIOR_PAIRS)).alias(f"rest{c}") for c in (0, 1)])
+        frequent = pairs.filter(F.greatest("n0", "n1") > DISCOUNT).join(pieces, "piece").join(contexts, "previous")
+        likelihood = [_kept(f"n{c}") / F.col(f"all{c}") + F.col(f"rest{c}") * F.col(f"p{c}") for c in (0, 1)]
+        none = F.lit(None).cast("long")
+        rows = (
+            frequent.select("previous", "piece", (likelihood[1] / likelihood[0]).alias("ratio"))
+            .union(pieces.filter(F.col("most") > DISCOUNT).select(none, "piece", F.col("p1") / F.col("p0")))
+            .union(contexts.filter("rest0 < 1 or rest1 < 1").select("previous", none, F.col("rest1") / F.col("rest0")))
         )
-        return weights.toPandas().sort_values("stem", ignore_index=True)
+        # With nulls, pandas would turn the hashes into floats, which can't hold them.
+        found = rows.select(F.coalesce("previous", F.lit(_NONE)).alias("previous"),
+                            F.coalesce("piece", F.lit(_NONE)).alias("piece"), "ratio").toPandas()
+        others = pd.DataFrame({"previous": [_NONE], "piece": [_NONE], "ratio": [free[1] / free[0]]})
+        return pd.concat([found, others], ignore_index=True)
     finally:
-        counts.unpersist()
+        pairs.unpersist()
         shared.unpersist()
 
 
-def toxicity_scorer(spark: SparkSession, weights: pd.DataFrame, threshold: float = THRESHOLD
+def toxicity_scorer(spark: SparkSession, model: pd.DataFrame, threshold: float = THRESHOLD
                     ) -> Callable[[Column | str], Column]:
     """A column function that gives each text its toxicity from 0 to 1; from ``CUTOFF`` on it is toxic.
 
-    Null, empty and wordless texts carry no evidence and get the score of a neutral text.
+    Null, empty and wordless texts carry no evidence and get the score of a neutral text, and so
+    does every text under an empty model.
     """
-    model = spark.sparkContext.broadcast((weights["stem"].to_numpy(np.int64), weights["weight"].to_numpy(np.float64)))
+    previous, piece = (model[c].to_numpy(np.int64) for c in ("previous", "piece"))
+    keys = _pair_keys(previous, piece)
+    order = np.argsort(keys)
+    table = spark.sparkContext.broadcast((keys[order], model["ratio"].to_numpy(np.float64)[order]))
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        stems, weight = model.value
+        none = np.full(1, _NONE)
         for texts in batches:
-            evidence, words = np.zeros(len(texts)), np.zeros(len(texts))
-            for row, stem, _ in _stems(texts):
-                words += np.bincount(row, minlength=len(texts))
-                if len(stems):
-                    at = np.minimum(np.searchsorted(stems, stem), len(stems) - 1)
-                    found = np.flatnonzero(stems[at] == stem)
-                    evidence += np.bincount(row[found], weight[at[found]], len(texts))
-            x = STEEPNESS * (evidence / np.maximum(words, 1) - threshold)
+            evidence, count = np.zeros(len(texts)), np.zeros(len(texts))
+            rest = _found(table.value, _pair_keys(none, none), 1.0)
+            for row, piece, previous, _ in _pieces(texts):
+                apart = _found(table.value, _pair_keys(previous, none), 1.0) * _found(
+                    table.value, _pair_keys(none, piece), rest)
+                ratio = _found(table.value, _pair_keys(previous, piece), apart)
+                evidence += np.bincount(row, np.log1p(TOXIC_SHARE * (ratio - 1)), len(texts))
+                count += np.bincount(row, minlength=len(texts))
+            x = STEEPNESS * (evidence / np.maximum(count, 1) - threshold)
             # At the threshold the score is exactly the cutoff.
             yield pd.Series(CUTOFF / (CUTOFF + (1 - CUTOFF) * np.exp(-np.clip(x, -50, 50))))
 
     return score
 
 
-def _stems(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Blocks of (row, stem, stem before it or 0) for every word."""
+def _totals() -> list[Column]:
+    """Per class, all counts and the part of them that the discount frees."""
+    return [f(F.col(f"n{c}")).alias(f"{name}{c}") for c in (0, 1)
+            for name, f in (("all", F.sum), ("free", lambda n: F.sum(F.least(n, F.lit(DISCOUNT)))))]
+
+
+def _kept(count: str) -> Column:
+    return F.greatest(F.col(count) - DISCOUNT, F.lit(0.0))
+
+
+def _pair_keys(previous: np.ndarray, piece: np.ndarray) -> np.ndarray:
+    return chars.mixed(chars.mixed(np.zeros(1, np.uint64), previous.view(np.uint64)), piece.view(np.uint64))
+
+
+def _found(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray, default: np.ndarray | float) -> np.ndarray:
+    """The value of each key, or its default."""
+    known, values = table
+    if not len(known):
+        return np.broadcast_to(default, len(keys))
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return np.where(known[at] == keys, values[at], default)
+
+
+def _pieces(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Blocks of (row, piece, the piece before it, the one before that); where there is none it is ``_START``."""
     for codes, rows, starts in chars.blocks(texts.tolist()):
-        at, stem = chars.word_stems(codes, STEM_LETTERS)
+        at, piece = chars.word_pieces(codes, PIECE_LETTERS)
         if len(at):
-            piece = np.searchsorted(starts, at, "right") - 1
-            stem = stem.view(np.int64)
-            previous = np.concatenate((np.zeros(1, np.int64), stem[:-1]))
-            previous[np.flatnonzero(np.diff(piece, prepend=-1))] = 0
-            yield rows[piece], stem, previous
+            part = np.searchsorted(starts, at, "right") - 1
+            first = np.diff(part, prepend=-1) != 0
+            piece = piece.view(np.int64)
+            previous = np.where(first, _START, np.roll(piece, 1))
+            yield rows[part], piece, previous, np.where(first, _START, np.roll(previous, 1))
 
 
-def _stem_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _followed_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         labels = batch["_label"].to_numpy()
-        for row, stem, previous in _stems(batch["text"]):
-            yield pd.DataFrame({"stem": stem, "previous": previous, "label": labels[row]}).drop_duplicates()
+        for row, piece, previous, before in _pieces(batch["text"]):
+            # Half of a hash is enough to tell apart what stands before a pair.
+            yield pd.DataFrame({"previous": previous, "piece": piece, "before": before.astype(np.int32),
+                                "label": labels[row].astype(np.int32)}).drop_duplicates()
 
 
-def _bucket_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    total = np.zeros(SHARED_BUCKETS, np.int64)
+def _document_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How many texts hold each piece; a text of several blocks counts once per block."""
     for batch in batches:
-        for row, stem, _ in _stems(batch["text"]):
-            # A text counts a stem once, however often it repeats it.
-            held = np.sort(row * SHARED_BUCKETS + stem % SHARED_BUCKETS)
-            once = held[np.flatnonzero(np.diff(held, prepend=-1))]
-            total += np.bincount(once % SHARED_BUCKETS, minlength=SHARED_BUCKETS)
-    found = np.flatnonzero(total)
-    yield pd.DataFrame({"bucket": found, "n": total[found]})
+        for row, piece, _, _ in _pieces(batch["text"]):
+            found, at = np.unique(piece, return_inverse=True)
+            once = np.unique(row * len(found) + at) % len(found)
+            yield pd.DataFrame({"piece": found, "n": np.bincount(once, minlength=len(found))})

@@ -47,7 +47,7 @@ def test_texts_without_letters_and_without_models(spark, documents):
     found = {r.doc_id: r.found for r in documents.select("doc_id", identify("text").alias("found")).collect()}
     assert {i for i, f in found.items() if f.lang == "und"} == {0, 1, 2, 3, 12}
     labels = documents.select("doc_id", F.lit(None).cast("int").alias("toxic"))
-    score = toxicity.toxicity_scorer(spark, toxicity.stem_weights(documents, labels))
+    score = toxicity.toxicity_scorer(spark, toxicity.toxicity_model(documents, labels))
     assert documents.filter(score("text") >= toxicity.CUTOFF).count() == 0
 
 
