@@ -17,8 +17,8 @@ LEAST_LANGUAGE_FIT = -1.6
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents not called toxic by models learned from the folder's labels."""
-    weights = toxicity.stem_weights(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return docs.filter(toxicity.toxicity_scorer(spark, weights)("text") < toxicity.CUTOFF)
+    model = toxicity.toxicity_model(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return docs.filter(toxicity.toxicity_scorer(spark, model)("text") < toxicity.CUTOFF)
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
