@@ -19,8 +19,9 @@ from regimelens.operators import ingest as ing
 from regimelens.operators import regime as reg
 from regimelens.operators import repair
 from regimelens.plans.common import output_folder, prepare, universe
+from regimelens.plans.features import FEATURES_FULL_SQL
 from regimelens.plans.ingest import decoded_records
-from regimelens.plans.regime import REGIME_HISTORY_SQL
+from regimelens.plans.regime import REGIME_FROM_QUOTES_SQL, REGIME_HISTORY_SQL
 from regimelens.sources import dated, tables
 from regimelens.sources.sinks import write_and_reload
 
@@ -42,6 +43,28 @@ SELECT minute_ts, CASE WHEN s.agree THEN s.score ELSE h.score END AS score,
 FROM s FULL JOIN h USING (minute_ts)
 """
 
+_VALUES = ("ret_1m", "vol_15m", "zret_60m")
+_SAME = " AND ".join(f"(n.{v} IS NOT DISTINCT FROM s.{v} OR coalesce(abs(n.{v} - s.{v}) <= 1e-9, false))" for v in _VALUES)
+
+
+def _placed_sql(table: str) -> str:
+    return (f"SELECT *, row_number() OVER (PARTITION BY minute_ts, symbol ORDER BY ts, {', '.join(_VALUES)}) AS place, "
+            f"true AS found FROM {table}")
+
+
+HISTORY_REPAIR_SQL = f"""
+WITH full_features AS ({FEATURES_FULL_SQL}),
+m AS (SELECT coalesce(n.minute_ts, s.minute_ts) AS minute_ts, coalesce(n.symbol, s.symbol) AS symbol,
+             n.found AS new, s.found AS old, n.found AND s.found AND n.ts IS NOT DISTINCT FROM s.ts AND {_SAME} AS same
+      FROM ({_placed_sql("full_features")}) n FULL JOIN ({_placed_sql("stored_features")}) s
+      ON n.minute_ts = s.minute_ts AND n.symbol IS NOT DISTINCT FROM s.symbol AND n.place = s.place),
+p AS (SELECT minute_ts, symbol, bool_and(coalesce(same, false)) AS same, count(new) > 0 AS new, count(old) > 0 AS old
+      FROM m GROUP BY minute_ts, symbol),
+c AS (SELECT minute_ts, count(*) FILTER (same) AS kept, count(*) FILTER (NOT same AND new AND old) AS revised,
+             count(*) FILTER (new AND NOT old) AS added, count(*) FILTER (old AND NOT new) AS orphaned FROM p GROUP BY minute_ts)
+SELECT c.*, r.score, r.label FROM c LEFT JOIN ({REGIME_FROM_QUOTES_SQL}) r USING (minute_ts)
+"""
+
 
 def tables_by_date(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                    rows_per_file: int = dated.ROWS_PER_FILE) -> DataFrame:
@@ -90,6 +113,42 @@ def regime_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return actions
 
 
+def history_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                   params: ScoreParams = config.DEFAULT_PARAMS, block_rows: int = config.DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Stored features, scores and contributions brought up to date after late or recovered quotes.
+
+    Writes the three tables by date. Wrong feature rows are replaced and missing ones added; rows that no quote
+    explains any more are set aside in ``orphaned_features``. Scores and contributions are replaced at minutes
+    where any feature changed, the others stay as stored. The result counts, per minute, the symbols
+    whose rows were kept, revised, added or orphaned, and gives the minute's score.
+    """
+    prepare(spark)
+    out = output_folder(spark, "history_repair", out_dir)
+    run = f"{out}/repairs/{uuid.uuid4().hex}"
+    stored, uni = tables.stored_features(spark, data_dir), universe(spark, data_dir)
+    new = write_and_reload(spark, feat.compute_features(tables.stored_quotes(spark, data_dir), params, block_rows),
+                           f"{run}/recomputed", schemas.FEATURES)
+    repair.compared_features(stored, new).write.parquet(f"{run}/actions")
+    actions = spark.read.parquet(f"{run}/actions")
+
+    repair.with_action(stored, actions, repair.ORPHANED).write.parquet(f"{run}/orphaned_features")
+    dated.write_by_date(
+        repair.with_action(stored, actions, repair.KEPT).unionByName(
+            repair.with_action(new, actions, repair.REVISED, repair.ADDED)), tables.table_path(out, "stored_features"))
+
+    contribs = write_and_reload(spark, reg.contributions(new, uni), f"{run}/contribs", schemas.CONTRIBS)
+    scores = write_and_reload(spark, reg.score_minutes(contribs, params), f"{run}/scores", schemas.REGIME)
+    changed = actions.filter(F.col("action") != repair.KEPT).select("minute_ts").distinct()
+    for name, old, fresh in (("stored_contribs", tables.stored_contribs(spark, data_dir), contribs),
+                             ("stored_regime", tables.stored_regime(spark, data_dir), scores)):
+        dated.write_by_date(old.join(changed, "minute_ts", "left_anti").unionByName(
+            fresh.join(changed, "minute_ts", "left_semi")), tables.table_path(out, name))
+
+    counts = actions.groupBy("minute_ts").agg(*[
+        F.count_if(F.col("action") == a).alias(a) for a in (repair.KEPT, repair.REVISED, repair.ADDED, repair.ORPHANED)])
+    return counts.join(scores, "minute_ts", "left")
+
+
 def quote_recovery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Accepted topic records whose symbol and minute the quotes table lacks, appended to it.
 

@@ -124,3 +124,33 @@ def test_recovered_quotes(spark, odd, tmp_path):
     found.filter("symbol < 'M'").write.parquet(f"{partial}/quote_batches/earlier")
     rest = maintenance.quote_recovery(spark, odd, partial)
     assert sorted(map(tuple, rest.collect())) == [r for r in expected if r[5] >= "M"]
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_repaired_history(spark, data_root, folder):
+    actual = maintenance.history_repair(spark, f"{data_root}/{folder}").toPandas()
+    expected = duck(f"{data_root}/{folder}", maintenance.HISTORY_REPAIR_SQL)
+    assert list(actual.columns) == list(expected.columns)
+    assert_same_rows(actual, expected)
+
+
+def test_history_after_late_quotes(spark, odd, tmp_path):
+    """A repaired history stays as it is until a late quote arrives, which then changes its own symbol only."""
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    maintenance.history_repair(spark, odd, first)
+    assert spark.read.parquet(f"{first}/repairs/*/orphaned_features").count() > 0
+    tables.assets(spark, odd).write.parquet(tables.table_path(first, "assets"))
+    quotes = tables.stored_quotes(spark, odd)
+    late = quotes.filter("symbol IS NOT NULL AND price > 0").orderBy("minute_ts", "symbol", "ts", "price").limit(1)
+    quotes.write.parquet(tables.table_path(first, "stored_quotes"))
+    again = maintenance.history_repair(spark, first, second)
+    assert again.filter("revised + added + orphaned > 0").count() == 0 and again.filter("kept > 0").count() > 0
+    for name in ("stored_features", "stored_regime", "stored_contribs"):
+        assert_same_rows(tables.read_table(spark, second, name).toPandas(), tables.read_table(spark, first, name).toPandas())
+
+    moved = late.select("ts", (F.col("minute_ts") + F.expr("INTERVAL 90 SECONDS")).alias("minute_ts"), "symbol",
+                        (F.col("price") * 2).alias("price"))
+    moved.write.mode("append").parquet(tables.table_path(first, "stored_quotes"))
+    after = maintenance.history_repair(spark, first)
+    changed = after.agg(F.max(F.col("revised") + F.col("added") + F.col("orphaned")), F.sum("added")).first()
+    assert tuple(changed) == (1, 1)
