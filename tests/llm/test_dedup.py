@@ -133,3 +133,14 @@ def test_links_found_with_many_lists(spark):
     assert (rows["n_links"].to_numpy() <= links.sum(axis=1)).all()
     assert rows["n_links"].sum() % 2 == 0  # each link counts at both ends
     assert rows["n_links"].sum() >= 0.95 * links.sum()
+
+
+def test_tokens_of_one_text_are_not_compared(spark):
+    from regimelens.llm.jaccard_join import _first_tokens, _token_levels
+
+    shared = " ".join(f"both{i}" for i in range(40))
+    texts = spark.createDataFrame([(shared,), (shared + " end",), (" ".join(f"alone{i}" for i in range(40)),)], "text string")
+    levels = _token_levels(texts, 4, 1 << 20)
+    rows = texts.coalesce(1).mapInPandas(
+        _first_tokens(4, 85, levels), "node long, n int, skipped int, first array<long>").collect()
+    assert sorted((r.n, r.skipped, len(r.first)) for r in rows) == [(37, 0, 6), (37, 6, 0), (38, 1, 5)]
