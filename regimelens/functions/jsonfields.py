@@ -15,16 +15,21 @@ from pyspark.sql import functions as F
 # (or a bare fraction), optional exponent; white space around it is allowed.
 NUMERIC_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
+# The kind of a JSON value by the first letters of its schema; all others are numbers.
+KINDS = {"OBJ": "object", "ARR": "array", "STR": "string", "BOO": "boolean", "VOI": "null"}
+
 
 def parse(text: Column) -> Column:
     """JSON text to VARIANT; NULL when the text is not exactly one JSON value.
 
     ``try_parse_json`` stops after the first value and ignores what follows it. Inside an array and
     inside an object the text can't end early in both, and a second value would be a second element.
+    Without a closing bracket in the text the array can't end early, and one parse is enough.
     """
     inside = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     single = F.try_variant_get(inside, "$[1]", "variant").isNull()
-    field_too = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    field_too = F.when(text.contains("]"), F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+                       ).otherwise(F.lit(True))
     return F.when(single & field_too, F.try_variant_get(inside, "$[0]", "variant"))
 
 
@@ -38,16 +43,10 @@ def kind(value: Column) -> Column:
 
     SQL NULL (an absent field) gives NULL.
     """
-    schema = F.schema_of_variant(value)
-    return (
-        F.when(value.isNull(), F.lit(None).cast("string"))
-        .when(schema.startswith("OBJECT"), F.lit("object"))
-        .when(schema.startswith("ARRAY"), F.lit("array"))
-        .when(schema == "STRING", F.lit("string"))
-        .when(schema == "BOOLEAN", F.lit("boolean"))
-        .when(schema == "VOID", F.lit("null"))
-        .otherwise(F.lit("number"))
-    )
+    # Looked up in one step, as each further use of the schema would work it out again.
+    kinds = F.create_map(*[F.lit(x) for pair in KINDS.items() for x in pair])
+    found = F.element_at(kinds, F.substring(F.schema_of_variant(value), 1, 3))
+    return F.when(value.isNotNull(), F.coalesce(found, F.lit("number")))
 
 
 def is_object(doc: Column) -> Column:
