@@ -3,7 +3,7 @@
 import os
 import tempfile
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pandas as pd
 import pyarrow as pa
@@ -196,3 +196,35 @@ def test_late_quotes_and_features_equal_a_plain_replay_however_the_stream_is_cut
         newest = max(row[1] for row in features)
     got = rows_of(read_batches(spark, f"{out}/features", schemas.FEATURES), schemas.FEATURES).toPandas()
     assert_same_rows(got, pd.DataFrame(features, columns=COLUMNS))
+
+
+def test_features_of_one_hot_symbol_are_split_and_carried_over_batches(spark):
+    from regimelens.operators.features import compute_features
+    from regimelens.streaming.state import DECODED, store_rolling_features
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    start = datetime(2025, 3, 3)
+    rows = [(start, start + timedelta(minutes=i), "HOT", 100.0 + i * i % 17, None) for i in range(700)]
+    rows.insert(50, (start, start, "HOT", None, "bad_price"))
+    quotes = spark.createDataFrame(rows, DECODED)
+    for batch_id, (first, last) in enumerate([(0, 300), (300, 310), (310, 701)]):
+        batch = spark.createDataFrame(rows[first:last], DECODED)
+        for _ in range(2):  # a repeated batch changes nothing
+            store_rolling_features(spark, batch, batch_id, out, block_rows=130)
+    got = rows_of(read_batches(spark, f"{out}/features", schemas.FEATURES), schemas.FEATURES).toPandas()
+    assert_same_rows(got, compute_features(quotes.filter("reason is null")).toPandas())
+
+
+def test_a_minute_closes_once_a_later_one_is_seen(spark):
+    from regimelens.streaming.state import close_minutes
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    minute = [datetime(2025, 3, 3) + timedelta(minutes=i) for i in range(4)]
+    batches = [[(0, 1.0), (0, None), (1, 0.25)], [(1, 0.5), (0, 9.0)], [(3, None)]]
+    closed = []
+    for batch_id, batch in enumerate(batches):
+        contribs = spark.createDataFrame([(minute[m], c) for m, c in batch], "minute_ts timestamp, contrib double")
+        close_minutes(spark, contribs, batch_id, out)
+        closed.append([(r.minute_ts, r.score, r.feature_rows)
+                       for r in spark.read.parquet(f"{out}/closed_minutes/batch_id={batch_id}").collect()])
+    assert closed == [[(minute[0], 1.0, 2)], [], [(minute[1], 0.75, 2)]]
