@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pytest
@@ -95,3 +96,22 @@ def test_empty_tables_long_texts_and_repeated_rows(spark, documents, no_document
     assert len(rows) == documents.count() and all(0 <= r.s <= 1 for r in rows)
     long = spark.range(1).select(F.repeat(F.lit("quiet river "), 400_000).alias("text"))
     assert long.select(score("text").alias("s")).first().s < tox.CUTOFF
+
+
+def test_large_models_are_gathered_as_columns(spark):
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(150)]
+    texts = [(i, " ".join(rng.choices(words, k=600)), i % 2) for i in range(400)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, toxic int").repartition(4).persist()
+    docs.count()
+    arrow = spark.conf.get("spark.sql.execution.arrow.pyspark.enabled")
+    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "false")
+    tracemalloc.start()
+    try:
+        model = tox.toxicity_model(docs.drop("toxic"), docs.drop("text"))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+        spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", arrow)
+        docs.unpersist()
+    assert len(model) > 20_000 and peak < 120 * len(model)
