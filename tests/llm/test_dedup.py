@@ -144,3 +144,26 @@ def test_tokens_of_one_text_are_not_compared(spark):
     rows = texts.coalesce(1).mapInPandas(
         _first_tokens(4, 85, levels), "node long, n int, skipped int, first array<long>").collect()
     assert sorted((r.n, r.skipped, len(r.first)) for r in rows) == [(37, 0, 6), (37, 6, 0), (38, 1, 5)]
+
+
+def test_token_counts_take_less_than_a_byte_each():
+    rng = np.random.default_rng(8)
+    counts = np.bincount(rng.integers(0, 1 << 16, 3000), minlength=1 << 16).astype(np.uint8)
+    counts[[0, 9, -1]] = 255, 0, 7
+    packed = jaccard_join._packed_counts(counts)
+    assert len(packed) < 3000
+    total = np.ones(1 << 16, np.int64)
+    jaccard_join._add_counts(total, packed)
+    assert (total == counts + np.int64(1)).all()
+
+
+def test_whole_sets_are_shuffled_only_where_they_are_compared(spark, monkeypatch):
+    """Sets are read by the joins that compare them, which leave out those of no pair."""
+    read = []
+    broadcast = jaccard_join.bounded_broadcast
+    monkeypatch.setattr(jaccard_join, "bounded_broadcast", lambda df: read.append(df.columns) or broadcast(df))
+    texts = [" ".join(f"w{i // 2}x{k}" for k in range(60)) + " end" * (i % 2) for i in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = jaccard_join.similar_documents(docs, words=4, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i // 2 * 2 for i in range(20)}
+    assert ["node"] in read
