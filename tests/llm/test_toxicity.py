@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from regimelens.llm import chars
 from regimelens.llm import toxicity as tox
 
 
@@ -115,3 +116,21 @@ def test_large_models_are_gathered_as_columns(spark):
         spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", arrow)
         docs.unpersist()
     assert len(model) > 20_000 and peak < 120 * len(model)
+
+
+def test_texts_are_worked_through_in_small_parts(spark, monkeypatch):
+    real = tox._document_counts
+
+    def counts(batches):
+        def small():
+            for batch in batches:
+                assert batch["text"].str.len().sum() < 5 << 20
+                yield batch
+        return real(small())
+
+    monkeypatch.setattr(tox, "_document_counts", counts)
+    docs = spark.range(0, 3000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("quiet river "), 800).alias("text"))
+    assert len(tox.toxicity_model(docs, docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))))
+    # Short texts share small blocks, and a long one isn't cut for that.
+    sizes = [len(codes) for codes, _, _ in chars.blocks(["quiet river " * 800] * 100 + ["quiet river " * 50_000])]
+    assert max(sizes[:-1]) <= 250_001 and sizes[-1] == 600_001
